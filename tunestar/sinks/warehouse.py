@@ -87,3 +87,23 @@ class Warehouse:
         if table is not None:
             df = df.where(F.col("table_name") == table)
         return {(r.table_name, r.load_id) for r in df.select("table_name", "load_id").distinct().collect()}
+
+    # -- snapshots ---------------------------------------------------------
+    def latest_version(self, table: str) -> str | None:
+        """Highest recorded version id (``v000001`` ...) of a snapshot table."""
+        done = sorted(load for t, load in self.completed_loads(table) if t == table)
+        return done[-1] if done else None
+
+    def write_snapshot(self, df: DataFrame, table: str, sort_by: list[str] | None = None) -> str:
+        """Store ``df`` as the next version of a snapshot table; returns the version id."""
+        latest = self.latest_version(table)
+        version = f"v{(int(latest[1:]) + 1 if latest else 1):06d}"
+        self.append(df, table, version, sort_by=sort_by)
+        self.record(table, version, self.read_load(table, df.schema, version).count())
+        return version
+
+    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
+        version = self.latest_version(table)
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.read_load(table, schema, version)
