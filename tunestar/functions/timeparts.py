@@ -25,8 +25,17 @@ def from_epoch_millis(ms: Column | str) -> Column:
 
 
 def to_epoch_millis(ts: Column | str) -> Column:
-    """Inverse of :func:`from_epoch_millis` for a ``timestamp_ntz`` column."""
-    return F.timestamp_diff("MILLISECOND", _epoch(), _col(ts))
+    """Inverse of :func:`from_epoch_millis` for a ``timestamp_ntz`` column.
+
+    Built from zone-free parts (days since the epoch and the wall-clock time of
+    day): ``timestamp_diff`` on ``timestamp_ntz`` goes through the session time
+    zone and loses or gains an hour across a daylight-saving change.
+    """
+    t = _col(ts)
+    days = F.unix_date(F.to_date(t)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (days * 86_400_000 + F.hour(t).cast("bigint") * 3_600_000
+            + F.minute(t).cast("bigint") * 60_000 + F.floor(seconds * 1000).cast("bigint"))
 
 
 def utc_date(ms: Column | str) -> Column:
@@ -62,7 +71,22 @@ def calendar_parts(ts: Column | str) -> list[Column]:
 
 def week_monday(ts: Column | str) -> Column:
     """Monday (date) of the ISO week holding ``ts``."""
-    return F.date_trunc("week", _col(ts)).cast("date")
+    d = F.to_date(_col(ts))
+    return F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
+
+
+def truncate_ntz(ts: Column | str, unit_ms: int) -> Column:
+    """Round a ``timestamp_ntz`` down to a multiple of ``unit_ms`` milliseconds.
+
+    ``date_trunc`` returns a zoned timestamp, which would tie the result to the
+    session time zone; epoch arithmetic keeps the wall-clock value.
+    """
+    ms = to_epoch_millis(ts)
+    return from_epoch_millis(F.floor(ms / unit_ms) * unit_ms)
+
+
+def truncate_hour(ts: Column | str) -> Column:
+    return truncate_ntz(ts, 3_600_000)
 
 
 def file_date(path: Column | str) -> Column:

@@ -15,6 +15,8 @@ from tunestar import schemas
 from tunestar.functions.timeparts import calendar_parts, file_date, from_epoch_millis, to_epoch_millis
 from tunestar.operators import dims, staging
 from tunestar.operators.sequences import with_previous
+from tunestar.plans.inputs import FACT_INPUTS_SQL as _FI
+from tunestar.plans.inputs import STAGED_SONGS_SQL as _SS
 from tunestar.plans.inputs import fact_rows, known_user, staged_songs
 from tunestar.session import fresh_folder
 from tunestar.sinks.warehouse import Warehouse
@@ -163,3 +165,63 @@ def time_dim_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, fresh_folder(spark, "time-distinct"))
     wh.write_snapshot(dim, "time_distinct", sort_by=["start_time"])
     return wh.read_latest("time_distinct", dim.schema)
+
+
+# -- DuckDB reference SQL (tests compare each job with it) -------------------
+USERS_CURRENT_DIM_SQL = """with k as (select *, cast(userId as integer) as user_id from listen_log where trim(userId) <> ''),
+r as (select *, row_number() over (partition by user_id order by ts desc, level nulls last,
+                                   firstName nulls last, lastName nulls last, gender nulls last) as rn from k),
+a as (select user_id, min(ts) as f, max(ts) as l, count(*) filter (where page = 'NextSong') as plays
+      from k group by user_id)
+select r.user_id, r.firstName as first_name, r.lastName as last_name, r.gender, r.level,
+       epoch_ms(a.f) as first_seen, epoch_ms(a.l) as last_seen, a.plays
+from r join a using (user_id) where r.rn = 1"""
+
+# Merging the later files into the dimension of the earlier ones equals the
+# dimension of the whole log.
+UPSERT_USERS_DIM_SQL = USERS_CURRENT_DIM_SQL
+
+USERS_LEVEL_HISTORY_SQL = """with r as (select distinct cast(userId as integer) as user_id, ts, level
+           from listen_log where trim(userId) <> '' and level is not null),
+o as (select *, lag(level) over (partition by user_id order by ts, level) as pl from r),
+s as (select user_id, ts, level from o where pl is null or pl <> level),
+n as (select *, lead(ts) over (partition by user_id order by ts, level) as nts from s)
+select user_id, level, epoch_ms(ts) as valid_from, epoch_ms(nts) as valid_to, nts is null as is_current from n"""
+
+SONGS_DIM_DEDUP_SQL = f"""with {_SS},
+d as (select distinct song_id, source_file, title, artist_id, year, duration from staged_songs),
+r as (select *, row_number() over (partition by song_id order by source_file desc nulls last,
+                                   duration desc nulls last, year desc nulls last, title desc nulls last,
+                                   artist_id desc nulls last) as rn,
+             count(distinct (title, artist_id, year, duration)) over (partition by song_id) as versions
+      from d)
+select song_id, title, artist_id, year, duration, versions from r where rn = 1"""
+
+ARTISTS_DIM_DEDUP_SQL = f"""with {_SS},
+ids as (select distinct artist_id from staged_songs),
+nm as (select artist_id, artist_name as name from (
+  select artist_id, artist_name, row_number() over (partition by artist_id order by count(*) desc, artist_name) as rn
+  from staged_songs where artist_name is not null group by artist_id, artist_name) where rn = 1),
+lc as (select artist_id, artist_location as location from (
+  select artist_id, artist_location,
+         row_number() over (partition by artist_id order by count(*) desc, artist_location) as rn
+  from staged_songs where artist_location is not null and artist_location <> ''
+  group by artist_id, artist_location) where rn = 1),
+co as (select artist_id, artist_latitude as latitude, artist_longitude as longitude from (
+  select artist_id, artist_latitude, artist_longitude,
+         row_number() over (partition by artist_id order by count(*) desc, artist_latitude, artist_longitude) as rn
+  from staged_songs where artist_latitude is not null and artist_longitude is not null
+  group by artist_id, artist_latitude, artist_longitude) where rn = 1),
+va as (select artist_id, count(*) as variants from (
+  select distinct artist_id, artist_name, artist_location, artist_latitude, artist_longitude from staged_songs)
+  group by artist_id)
+select ids.artist_id, nm.name, lc.location, co.latitude, co.longitude, va.variants
+from ids left join nm using (artist_id) left join lc using (artist_id) left join co using (artist_id)
+left join va using (artist_id)"""
+
+TIME_DIM_DISTINCT_SQL = f"""with {_FI}
+select start_time, cast(hour(start_time) as smallint) as hour, cast(day(start_time) as smallint) as day,
+       cast(week(start_time) as smallint) as week, cast(month(start_time) as smallint) as month,
+       cast(year(start_time) as smallint) as year, cast(dayofweek(start_time) as smallint) as weekday,
+       count(*) as plays
+from fact group by start_time"""

@@ -151,8 +151,14 @@ class StarJob:
 
     # -- star --------------------------------------------------------------
     def build(self, step: str = "build", events: DataFrame | None = None,
-              catalogue: DataFrame | None = None, parts: tuple[str, ...] = STAR) -> dict[str, int]:
-        """Append the star tables built from ``events``/``catalogue`` (default: whole staging)."""
+              catalogue: DataFrame | None = None, parts: tuple[str, ...] = STAR,
+              time_from_whole_fact: bool = True) -> dict[str, int]:
+        """Append the star tables built from ``events``/``catalogue`` (default: whole staging).
+
+        ``time`` is derived from the stored fact: the whole table by default (so
+        a rerun without reset re-derives time for every stored fact row), or
+        only this step's fact rows for incremental loads.
+        """
         events = events if events is not None else self.table("staging_events")
         catalogue = catalogue if catalogue is not None else self.table("staging_songs")
         added: dict[str, int] = {}
@@ -166,7 +172,8 @@ class StarJob:
         if "artists" in parts:
             added["artists"] = self._write(star.artists(catalogue), "artists", step)
         if "time" in parts:
-            fact = self.wh.read_load("songplay", schemas.SONGPLAY, self._load_id(step))
+            fact = (self.table("songplay") if time_from_whole_fact
+                    else self.wh.read_load("songplay", schemas.SONGPLAY, self._load_id(step)))
             added["time"] = self._write(star.time(fact), "time", step)
         return added
 

@@ -61,3 +61,64 @@ def listener_plays(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("page") == star.PLAY_PAGE) & known_user())
         .withColumn("user_id", F.col("userId").cast("int"))
     )
+
+
+# DuckDB reference SQL for tests: the same inputs stated relationally over
+# the raw tables (views named listen_log, song_data, ...).  Each report's SQL
+# is a ``with`` list starting with the pieces it needs.
+STAGED_EVENTS_SQL = """staged_events as (
+  select artist as artist_name, auth, firstName, gender,
+         cast(itemInSession as integer) as iteminSession, lastName,
+         cast(trunc(length) as decimal(18,0)) as length, level, location, method, page,
+         cast(trunc(registration) as decimal(18,0)) as registration,
+         cast(sessionId as integer) as sessionId, song, cast(status as smallint) as status,
+         epoch_ms(ts) as ts, userAgent,
+         cast(case when trim(userId) = '' then null else userId end as integer) as userId,
+         source_file
+  from listen_log
+  where coalesce(strlen(artist), 0) <= 500 and coalesce(strlen(auth), 0) <= 30
+    and coalesce(strlen(firstName), 0) <= 50 and coalesce(strlen(gender), 0) <= 1
+    and coalesce(strlen(lastName), 0) <= 50 and coalesce(strlen(level), 0) <= 4
+    and coalesce(strlen(location), 0) <= 100 and coalesce(strlen(method), 0) <= 3
+    and coalesce(strlen(page), 0) <= 40 and coalesce(strlen(song), 0) <= 300
+    and coalesce(strlen(userAgent), 0) <= 200
+    and (trim(userId) = '' or try_cast(userId as integer) is not null)
+    and coalesce(itemInSession between -2147483648 and 2147483647, true)
+    and coalesce(sessionId between -2147483648 and 2147483647, true)
+    and coalesce(status between -32768 and 32767, true)
+    and coalesce(abs(trunc(length)) < 1e18, true)
+    and coalesce(abs(trunc(registration)) < 1e18, true)
+)"""
+
+STAGED_SONGS_SQL = """staged_songs as (
+  select artist_id,
+         cast(trunc(cast(artist_latitude as decimal(18,5)) * 10000) / 10000 as decimal(7,4)) as artist_latitude,
+         cast(trunc(cast(artist_longitude as decimal(18,5)) * 10000) / 10000 as decimal(7,4)) as artist_longitude,
+         artist_location, artist_name, song_id, title,
+         cast(trunc(duration) as decimal(18,0)) as duration, cast(year as smallint) as year,
+         source_file
+  from song_data
+  where coalesce(strlen(artist_id), 0) <= 18 and coalesce(strlen(artist_location), 0) <= 300
+    and coalesce(strlen(artist_name), 0) <= 500 and coalesce(strlen(song_id), 0) <= 18
+    and coalesce(strlen(title), 0) <= 300
+    and coalesce(abs(trunc(cast(artist_latitude as decimal(18,5)) * 10000)) < 10000000, true)
+    and coalesce(abs(trunc(cast(artist_longitude as decimal(18,5)) * 10000)) < 10000000, true)
+    and coalesce(year between -32768 and 32767, true)
+    and coalesce(abs(trunc(duration)) < 1e18, true)
+)"""
+
+FACT_SQL = """fact as (
+  select e.ts as start_time, e.userId as user_id, e.level, s.song_id, s.artist_id,
+         e.sessionId as session_id, e.location, e.userAgent as user_agent, s.year as cat_year
+  from staged_events e join staged_songs s
+    on e.artist_name = s.artist_name and e.song = s.title
+  where e.page = 'NextSong'
+)"""
+
+LISTENER_PLAYS_SQL = """listener_plays as (
+  select *, epoch_ms(ts) as start_time, cast(epoch_ms(ts) as date) as day,
+         cast(userId as integer) as user_id
+  from listen_log where page = 'NextSong' and trim(userId) <> ''
+)"""
+
+FACT_INPUTS_SQL = f"{STAGED_EVENTS_SQL},\n{STAGED_SONGS_SQL},\n{FACT_SQL}"

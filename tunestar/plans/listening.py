@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions.timeparts import from_epoch_millis
+from tunestar.functions.timeparts import from_epoch_millis, to_epoch_millis
 from tunestar.operators import star
 from tunestar.operators.sequences import with_previous
+from tunestar.plans.inputs import LISTENER_PLAYS_SQL as _LP
 from tunestar.plans.inputs import known_user, listener_plays, log
 
 DAY_MS = 86_400_000
@@ -187,18 +188,17 @@ def hourly_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     generated over the span (a fixed, small range) so empty hours give 0.
     """
     s = session_records(spark, data_dir, logged_in_only=True)
-    first_h = F.date_trunc("hour", "session_start")
-    last_h = F.date_trunc("hour", "session_end")
-    hours = s.select(
-        "userId",
-        F.explode(F.sequence(first_h, last_h, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
-    )
-    counts = hours.groupBy("hour_start").agg(
+    # Hours are numbered from the epoch so the grid never depends on a time zone.
+    first_h = F.floor(to_epoch_millis("session_start") / HOUR_MS)
+    last_h = F.floor(to_epoch_millis("session_end") / HOUR_MS)
+    hours = s.select("userId", F.explode(F.sequence(first_h, last_h)).alias("_h"))
+    counts = hours.groupBy("_h").agg(
         F.count(F.lit(1)).alias("open_sessions"), F.count_distinct("userId").alias("open_users")
     )
     span = s.agg(F.min(first_h).alias("lo"), F.max(last_h).alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return grid.join(counts, "hour_start", "left").select(
+    grid = span.select(F.explode(F.sequence("lo", "hi")).alias("_h"))
+    grid = grid.join(counts, "_h", "left").withColumn("hour_start", from_epoch_millis(F.col("_h") * HOUR_MS))
+    return grid.select(
         "hour_start",
         F.coalesce("open_sessions", F.lit(0)).cast("bigint").alias("open_sessions"),
         F.coalesce("open_users", F.lit(0)).cast("bigint").alias("open_users"),
@@ -347,3 +347,162 @@ def late_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(late_days > 0, late_days)).cast("int").alias("max_days_late"),
     )
     return out.where(F.col("late_rows") > 0)
+
+
+# -- DuckDB reference SQL (tests compare each report with it) ----------------
+
+DAILY_ACTIVE_USERS_SQL = f"""with {_LP}
+select day, count(distinct userId) as active_users,
+       count(distinct case when level = 'paid' then userId end) as paid_users,
+       count(distinct case when level = 'free' then userId end) as free_users,
+       count(*) as plays
+from listener_plays group by day"""
+
+MONTHLY_ACTIVE_USERS_SQL = f"""with {_LP},
+m as (select userId, cast(date_trunc('month', day) as date) as month from listener_plays),
+f as (select userId, min(month) as month from m group by userId),
+n as (select month, count(*) as new_users from f group by month),
+a as (select month, count(distinct userId) as active_users, count(*) as plays from m group by month)
+select a.month, a.active_users, coalesce(n.new_users, 0) as new_users, a.plays
+from a left join n using (month)"""
+
+NEW_VS_RETURNING_DAILY_SQL = f"""with {_LP},
+d as (select distinct userId, day from listener_plays),
+f as (select userId, min(day) as first_day from d group by userId)
+select d.day, count(*) filter (where d.day = f.first_day) as new_users,
+       count(*) filter (where d.day > f.first_day) as returning_users, count(*) as active_users
+from d join f using (userId) group by d.day"""
+
+PAGE_ACTION_COUNTS_SQL = """select page, auth, count(*) as records,
+       count(distinct case when trim(userId) <> '' then userId end) as users,
+       count(distinct (userId, sessionId)) as sessions,
+       min(epoch_ms(ts)) as first_seen, max(epoch_ms(ts)) as last_seen
+from listen_log group by page, auth"""
+
+ERROR_RATE_DAILY_SQL = """select day, records, errors, guest_records, errors / records as error_rate from (
+  select cast(epoch_ms(ts) as date) as day, count(*) as records,
+         count(*) filter (where status = 404 or page = 'Error') as errors,
+         count(*) filter (where trim(userId) = '') as guest_records
+  from listen_log group by 1)"""
+
+PLAYS_BY_LOCATION_SQL = """select region, count(*) as plays,
+       count(distinct case when trim(userId) <> '' then userId end) as users,
+       count(*) filter (where level = 'paid') as paid_plays
+from (select *, case when location like '%, %' then trim(regexp_extract(location, '.*, (.*)$', 1)) end as region
+      from listen_log where page = 'NextSong') group by region"""
+
+PLAYS_BY_PLATFORM_SQL = """select platform, count(*) as plays,
+       count(distinct case when trim(userId) <> '' then userId end) as users,
+       (count(*) filter (where level = 'paid')) / count(*) as paid_share
+from (select *, case when strpos(userAgent, '(') > 0
+                     then trim(regexp_extract(userAgent, '\\(([^;)]*)', 1)) end as platform
+      from listen_log where page = 'NextSong') group by platform"""
+
+USER_LISTENING_SUMMARY_SQL = f"""with {_LP}
+select user_id, count(*) as plays,
+       count(distinct (artist, song)) filter (where artist is not null and song is not null) as distinct_songs,
+       count(distinct artist) as distinct_artists, sum(length) as seconds_played,
+       min(start_time) as first_play, max(start_time) as last_play, count(distinct sessionId) as sessions
+from listener_plays group by user_id"""
+
+LISTENING_STREAKS_SQL = f"""with {_LP},
+d as (select distinct user_id, day from listener_plays),
+g as (select user_id, day, day - cast(row_number() over (partition by user_id order by day) as integer) as grp from d),
+s as (select user_id, grp, count(*) as len, min(day) as start from g group by user_id, grp),
+r as (select *, row_number() over (partition by user_id order by len desc, start) as rn,
+             sum(len) over (partition by user_id) as active_days from s)
+select user_id, cast(len as integer) as longest_streak, start as streak_start,
+       cast(active_days as bigint) as active_days
+from r where rn = 1"""
+
+SESSION_SUMMARY_SQL = """select userId, sessionId, min(epoch_ms(ts)) as session_start, max(epoch_ms(ts)) as session_end,
+       count(*) as records, count(*) filter (where page = 'NextSong') as plays,
+       (max(ts) - min(ts)) / 1000.0::double as duration_seconds, max(itemInSession) as max_item,
+       arg_max(level, ts * 10 + case level when 'paid' then 2 when 'free' then 1 else 0 end) as level
+from listen_log group by userId, sessionId"""
+
+_LOGGED_IN = "from listen_log where trim(userId) <> ''"
+_SESSIONS = f"sessions as ({SESSION_SUMMARY_SQL.replace('from listen_log', _LOGGED_IN, 1)})"
+
+SESSION_LENGTH_STATS_SQL = f"""with {_SESSIONS}
+select cast(session_start as date) as day, level, count(*) as sessions, avg(plays) as avg_plays,
+       avg(duration_seconds / 60.0::double) as avg_minutes,
+       median(duration_seconds / 60.0::double) as median_minutes,
+       max(duration_seconds / 60.0::double) as max_minutes
+from sessions group by 1, 2"""
+
+HOURLY_CONCURRENT_SESSIONS_SQL = f"""with {_SESSIONS},
+h as (select userId, unnest(generate_series(date_trunc('hour', session_start), date_trunc('hour', session_end),
+                                            interval 1 hour)) as hour_start from sessions),
+c as (select hour_start, count(*) as open_sessions, count(distinct userId) as open_users from h group by 1),
+g as (select unnest(generate_series((select min(date_trunc('hour', session_start)) from sessions),
+                                    (select max(date_trunc('hour', session_end)) from sessions),
+                                    interval 1 hour)) as hour_start)
+select g.hour_start, coalesce(c.open_sessions, 0) as open_sessions, coalesce(c.open_users, 0) as open_users
+from g left join c using (hour_start)"""
+
+ROLLING_7DAY_PLAYS_SQL = f"""with {_LP},
+daily as (select day, count(*) as plays from listener_plays group by day),
+g as (select cast(unnest(generate_series((select min(day) from daily)::timestamp,
+                                         (select max(day) from daily)::timestamp, interval 1 day)) as date) as day),
+p as (select distinct userId, day from listener_plays),
+u as (select g.day, count(distinct p.userId) as users_7d from g join p on p.day between g.day - 6 and g.day group by g.day),
+r as (select g.day, coalesce(daily.plays, 0) as plays from g left join daily using (day))
+select r.day, r.plays, sum(r.plays) over (order by r.day rows between 6 preceding and current row) as plays_7d,
+       coalesce(u.users_7d, 0) as users_7d
+from r left join u using (day)"""
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""with {_LP},
+w as (select distinct userId, cast(date_trunc('week', start_time) as date) as week from listener_plays),
+c as (select userId, min(week) as cohort_week from w group by userId),
+sz as (select cohort_week, count(*) as cohort_size from c group by cohort_week),
+a as (select c.cohort_week, cast((w.week - c.cohort_week) / 7 as integer) as weeks_since, w.userId
+      from w join c using (userId))
+select a.cohort_week, a.weeks_since, count(*) as users, sz.cohort_size, count(*) / sz.cohort_size as retention
+from a join sz using (cohort_week) group by a.cohort_week, a.weeks_since, sz.cohort_size"""
+
+LEVEL_TRANSITIONS_SQL = """with d as (select distinct * from listen_log where trim(userId) <> '' and level is not null),
+o as (select cast(userId as integer) as user_id, ts, level,
+             lag(level) over w as prev_level, lag(page) over w as prev_page
+      from d window w as (partition by cast(userId as integer)
+                          order by ts, itemInSession, level, page, sessionId, source_file))
+select user_id, epoch_ms(ts) as changed_at, prev_level as from_level, level as to_level,
+       prev_page as previous_page,
+       case when prev_level = 'free' and level = 'paid' then 'upgrade'
+            when prev_level = 'paid' and level = 'free' then 'downgrade' else 'other' end as direction
+from o where prev_level is not null and prev_level <> level"""
+
+USER_INACTIVITY_GAPS_SQL = """with d as (select distinct * from listen_log where page = 'NextSong' and trim(userId) <> ''),
+o as (select cast(userId as integer) as user_id, ts,
+             lag(ts) over (partition by cast(userId as integer) order by ts) as prev_ts from d),
+g as (select user_id, (ts - prev_ts) / 3600000.0::double as gap_hours, prev_ts from o where prev_ts is not null),
+r as (select *, row_number() over (partition by user_id order by gap_hours desc, prev_ts) as rn from g)
+select user_id, count(*) as gaps, max(gap_hours) as longest_gap_hours,
+       epoch_ms(min(prev_ts) filter (where rn = 1)) as longest_gap_start, median(gap_hours) as median_gap_hours
+from r group by user_id"""
+
+SONG_TRANSITIONS_SQL = """with d as (select distinct * from listen_log
+           where page = 'NextSong' and trim(userId) <> '' and artist is not null and song is not null),
+o as (select userId, artist, song, lag(artist) over w as pa, lag(song) over w as ps
+      from d window w as (partition by userId, sessionId
+                          order by itemInSession, ts, artist, song, source_file, level, length nulls first))
+select pa as from_artist, ps as from_song, artist as to_artist, song as to_song,
+       count(*) as transitions, count(distinct userId) as users
+from o where pa is not null group by pa, ps, artist, song"""
+
+CHURNED_USERS_SQL = """with l as (select * from listen_log where trim(userId) <> ''),
+c as (select userId, min(ts) as cts,
+             arg_min(level, ts * 10 + case level when 'paid' then 0 when 'free' then 1 else 2 end) as lvl
+      from l where page = 'Cancellation Confirmation' group by userId)
+select cast(c.userId as integer) as user_id, epoch_ms(c.cts) as cancelled_at,
+       count(*) filter (where l.ts < c.cts and l.page = 'NextSong') as plays_before,
+       count(distinct cast(epoch_ms(l.ts) as date)) filter (where l.ts < c.cts) as active_days,
+       c.lvl as level_at_cancel, count(*) filter (where l.ts > c.cts) as later_records
+from c join l using (userId) group by c.userId, c.cts, c.lvl"""
+
+LATE_LOG_RECORDS_SQL = """with l as (select source_file,
+       cast(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) as date) - cast(epoch_ms(ts) as date) as late
+  from listen_log)
+select source_file, count(*) as rows, count(*) filter (where late > 0) as late_rows,
+       cast(max(late) filter (where late > 0) as integer) as max_days_late
+from l group by source_file having count(*) filter (where late > 0) > 0"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators import star
+from tunestar.plans.inputs import FACT_INPUTS_SQL as _FI
 from tunestar.plans.inputs import staged_events, staged_songs
 from tunestar.sinks.warehouse import Warehouse
 from tunestar.session import fresh_folder
@@ -102,12 +103,59 @@ def catalogue_never_played(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = star.match_plays(staged_events(spark, data_dir), cat).select(
         F.col("_cat_song_id").alias("song_id")
     ).distinct()
+    # The attributes come from one of the song's rows: the smallest by
+    # (title, artist_id, artist_name), so the choice is reproducible.
+    rec = F.struct("title", "artist_id", "artist_name")
     per_song = cat.groupBy("song_id").agg(
-        F.count(F.lit(1)).alias("catalogue_rows"),
-        F.min("title").alias("title"),
-        F.min("artist_id").alias("artist_id"),
-        F.min("artist_name").alias("artist_name"),
+        F.count(F.lit(1)).alias("catalogue_rows"), F.min_by(rec, rec).alias("r")
     )
     return per_song.join(matched, "song_id", "left_anti").select(
-        "song_id", "title", "artist_id", "artist_name", "catalogue_rows"
+        "song_id", "r.title", "r.artist_id", "r.artist_name", "catalogue_rows"
     )
+
+
+# -- DuckDB reference SQL (tests compare each report with it) ----------------
+_LOG_COLUMNS = "artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page, registration, sessionId, song, status, ts, userAgent, userId, source_file"
+
+UNMATCHED_PLAYS_SQL = f"""with {_FI}
+select artist_name, song, count(*) as plays, count(distinct userId) as users
+from staged_events e
+where page = 'NextSong' and not exists (
+  select 1 from staged_songs s where s.artist_name = e.artist_name and s.title = e.song)
+group by artist_name, song"""
+
+MATCH_FANOUT_SQL = f"""with {_FI},
+k as (select artist_name, title, count(*) as catalogue_rows, count(distinct song_id) as song_ids
+      from staged_songs where artist_name is not null and title is not null
+      group by artist_name, title having count(*) >= 2),
+p as (select artist_name, song as title, count(*) as plays from staged_events where page = 'NextSong'
+      group by artist_name, song)
+select k.artist_name, k.title, k.catalogue_rows, k.song_ids, p.plays, p.plays * k.catalogue_rows as fact_rows
+from k join p on k.artist_name = p.artist_name and k.title = p.title"""
+
+DUPLICATE_LOG_RECORDS_SQL = f"""select source_file, count(*) as distinct_records, cast(sum(n - 1) as bigint) as extra_rows
+from (select source_file, count(*) as n from listen_log group by {_LOG_COLUMNS} having count(*) > 1)
+group by source_file"""
+
+DEDUP_LISTEN_LOG_SQL = "select distinct * from listen_log"
+
+CATALOGUE_SONG_CONFLICTS_SQL = """select song_id, count(*) as records,
+       count(distinct (title, artist_id, duration, year)) as variants,
+       min(duration) as min_duration, max(duration) as max_duration, count(distinct source_file) as files
+from song_data group by song_id having count(distinct (title, artist_id, duration, year)) >= 2"""
+
+ARTIST_ATTRIBUTE_CONFLICTS_SQL = """select 'id_variants' as kind, artist_id as subject, count(*) as count
+from (select distinct artist_id, artist_name, artist_location, artist_latitude, artist_longitude from song_data)
+group by artist_id having count(*) >= 2
+union all
+select 'shared_name' as kind, artist_name as subject, count(distinct artist_id) as count
+from song_data where artist_name is not null group by artist_name having count(distinct artist_id) >= 2"""
+
+CATALOGUE_NEVER_PLAYED_SQL = f"""with {_FI},
+r as (select song_id, title, artist_id, artist_name,
+             row_number() over (partition by song_id order by title nulls first, artist_id nulls first,
+                                artist_name nulls first) as rn,
+             count(*) over (partition by song_id) as catalogue_rows
+      from staged_songs)
+select song_id, title, artist_id, artist_name, catalogue_rows from r
+where rn = 1 and song_id not in (select distinct song_id from fact)"""

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tunestar import schemas
 from tunestar.operators import constraints, identity, staging, star
 from tunestar.plans.etl import QUARANTINE_EVENTS, Sources, StarJob, new_job, number_lines
+from tunestar.plans.inputs import FACT_INPUTS_SQL as _FI
+from tunestar.plans.inputs import STAGED_EVENTS_SQL as _SE
+from tunestar.plans.inputs import STAGED_SONGS_SQL as _SS
 from tunestar.session import fresh_folder
 from tunestar.sources import json_text, tables
 
@@ -287,3 +290,89 @@ def staging_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _job(spark, "load-report")
     job.wh.append(report, "staging_load_report", "report")
     return job.wh.read("staging_load_report", report.schema)
+
+
+# -- DuckDB reference SQL (tests compare each job with it) -------------------
+_EVENT_COLUMNS = ("artist_name, auth, firstName, gender, iteminSession, lastName, length, level, location, "
+                  "method, page, registration, sessionId, song, status, ts, userAgent, userId")
+_SONG_COLUMNS = ("artist_id, artist_latitude, artist_longitude, artist_location, artist_name, song_id, title, "
+                 "duration, year")
+_PARTS = ("cast(hour(start_time) as smallint) as hour, cast(day(start_time) as smallint) as day, "
+          "cast(week(start_time) as smallint) as week, cast(month(start_time) as smallint) as month, "
+          "cast(year(start_time) as smallint) as year, cast(dayofweek(start_time) as smallint) as weekday")
+
+LOAD_STAGING_EVENTS_SQL = f"with {_SE}\nselect {_EVENT_COLUMNS} from staged_events"
+
+LOAD_STAGING_SONGS_SQL = f"with {_SS}\nselect {_SONG_COLUMNS} from staged_songs"
+
+BUILD_USERS_DIM_SQL = f"""with {_SE}
+select userId as user_id, firstName as first_name, lastName as last_name, gender, level
+from staged_events where page = 'NextSong' and userId is not null"""
+
+BUILD_SONGS_DIM_SQL = f"with {_SS}\nselect song_id, title, artist_id, year, duration from staged_songs"
+
+BUILD_ARTISTS_DIM_SQL = f"""with {_SS}
+select distinct artist_id, artist_name as name, artist_location as location,
+       artist_latitude as latitude, artist_longitude as longitude
+from staged_songs"""
+
+BUILD_TIME_DIM_SQL = f"with {_FI}\nselect start_time, {_PARTS} from fact"
+
+BUILD_STAR_SQL = f"""with {_FI}
+select 'songplay' as table_name, count(*) as rows_added from fact
+union all select 'users', count(*) from staged_events where page = 'NextSong' and userId is not null
+union all select 'songs', count(*) from staged_songs
+union all select 'artists', count(*) from (select distinct artist_id, artist_name, artist_location,
+                                                  artist_latitude, artist_longitude from staged_songs)
+union all select 'time', count(*) from fact"""
+
+RERUN_ETL_APPEND_SQL = f"""with {_FI},
+c as (select (select count(*) from staged_events) as e, (select count(*) from staged_songs) as s,
+             (select count(*) from fact) as p,
+             (select count(*) from staged_events where page = 'NextSong' and userId is not null) as u,
+             (select count(*) from (select distinct artist_id, artist_name, artist_location,
+                                           artist_latitude, artist_longitude from staged_songs)) as a)
+select 'staging_events' as table_name, 2 * e as row_count from c
+union all select 'staging_songs', 2 * s from c
+union all select 'songplay', 5 * p from c
+union all select 'users', 3 * u from c
+union all select 'songs', 3 * s from c
+union all select 'artists', 2 * a from c
+union all select 'time', 6 * p from c"""
+
+KEY_AUDIT_SQL = f"""with {_FI},
+users as (select userId as user_id from staged_events where page = 'NextSong' and userId is not null),
+artists as (select distinct artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+            from staged_songs)
+select 'users' as table_name, cast(user_id as varchar) as key_value, count(*) as copies
+  from users group by user_id having count(*) > 1
+union all select 'songs', song_id, count(*) from staged_songs where song_id is not null
+  group by song_id having count(*) > 1
+union all select 'artists', artist_id, count(*) from artists where artist_id is not null
+  group by artist_id having count(*) > 1
+union all select 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S.%g'), count(*) from fact
+  group by start_time having count(*) > 1"""
+
+PLAY_CATALOGUE_JOIN_SQL = """select l.ts, l.userId, l.sessionId, s.song_id, s.artist_id, s.duration
+from listen_log l join song_data s on l.artist = s.artist_name and l.song = s.title
+where l.page = 'NextSong'"""
+
+EPOCH_MILLIS_TO_TIMESTAMP_SQL = """select distinct ts, epoch_ms(ts) as start_time from listen_log where ts is not null"""
+
+CALENDAR_PARTS_SQL = f"""select start_time, {_PARTS}
+from (select distinct epoch_ms(ts) as start_time from listen_log where page = 'NextSong' and ts is not null)"""
+
+NOT_NULL_CHECK_SQL = f"""with {_FI},
+c as (select 'songplay' as table_name, 'start_time' as column_name, count(*) filter (where start_time is null) as null_rows from fact
+      union all select 'songplay', 'user_id', count(*) filter (where user_id is null) from fact
+      union all select 'songplay', 'song_id', count(*) filter (where song_id is null) from fact
+      union all select 'songplay', 'artist_id', count(*) filter (where artist_id is null) from fact
+      union all select 'songs', 'artist_id', count(*) filter (where artist_id is null) from staged_songs)
+select table_name, column_name, null_rows, null_rows = 0 as passes from c"""
+
+WIDTH_CHECK_SQL = """select column_name, width, max_bytes, over_width from (
+""" + "\nunion all\n".join(
+    f"  select '{target}' as column_name, {width} as width, cast(max(strlen({source})) as integer) as max_bytes, "
+    f"count(*) filter (where strlen({source}) > {width}) as over_width from listen_log"
+    for target, (source, width) in LOG_WIDTHS.items()
+) + "\n)"
