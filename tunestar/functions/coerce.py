@@ -60,6 +60,13 @@ def to_integral(raw: Column, dtype: str, text: bool) -> Converted:
 
 def to_truncated_decimal(raw: Column, precision: int, scale: int, text: bool) -> Converted:
     """Decimal(precision, scale), truncating extra fraction digits toward zero."""
+    if scale == 0 and not text:
+        # A decoded double's integer part is exact below 2^53, and the cast to
+        # bigint truncates toward zero: no decimal arithmetic needed.
+        whole = raw.try_cast("bigint")
+        value = whole.try_cast(f"decimal({precision},0)")
+        present = raw.isNotNull()
+        return Converted(F.when(present, value), present & value.isNull(), _false())
     src = F.trim(raw) if text else raw
     exact = src.try_cast("decimal(38,18)")
     truncated = F.when(exact >= 0, F.floor(exact, F.lit(scale))).otherwise(

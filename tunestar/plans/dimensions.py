@@ -59,12 +59,12 @@ def merge_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def apply_users_batch(wh: Warehouse, batch_log: DataFrame, batch_id: str) -> bool:
     """Merge a batch of log records into the stored users dimension; False if already applied."""
-    if ("users_current_batches", batch_id) in wh.completed_loads("users_current_batches"):
+    if wh.applied("users_current_batches", batch_id):
         return False
     stored = wh.read_latest("users_current", schemas.USERS_CURRENT)
     merged = merge_users(stored, dims.users_current(batch_log))
     wh.write_snapshot(merged, "users_current", sort_by=["user_id"])
-    wh.record("users_current_batches", batch_id, 0)
+    wh.mark_applied("users_current_batches", batch_id)
     return True
 
 
@@ -141,11 +141,11 @@ def upsert_songs_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     files = json_text.stage_song_files(tables.song_files(spark, data_dir))
     batch = staging.accepted_with(files, "path").withColumnRenamed("path", "source_file")
     for _ in range(2):  # the second application is a replay and is skipped
-        if ("songs_current_batches", "song_files") in wh.completed_loads("songs_current_batches"):
+        if wh.applied("songs_current_batches", "song_files"):
             continue
         stored = wh.read_latest("songs_current", schemas.SONGS_CURRENT)
         wh.write_snapshot(merge_songs(stored, batch), "songs_current", sort_by=["song_id"])
-        wh.record("songs_current_batches", "song_files", 0)
+        wh.mark_applied("songs_current_batches", "song_files")
     return wh.read_latest("songs_current", schemas.SONGS_CURRENT)
 
 

@@ -20,8 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,93 +65,102 @@ StepHook = Callable[[str, str], None]
 class StarJob:
     """The load-and-build job over one warehouse folder."""
 
-    def __init__(self, warehouse: Warehouse, run_id: str = "run1", hook: StepHook | None = None):
+    def __init__(self, warehouse: Warehouse, run_id: str = "run1", hook: StepHook | None = None,
+                 fault: Callable[[str], Column | None] | None = None):
+        """``hook(phase, step)`` is called before and after each table write;
+        ``fault(step)`` may return a condition that makes the write's tasks fail
+        on matching rows.  Both let operators rehearse crashes and restarts."""
         self.wh = warehouse
         self.spark = warehouse.spark
         self.run_id = run_id
         self.hook = hook or (lambda phase, step: None)
+        self.fault = fault or (lambda step: None)
         self._done: set[tuple[str, str]] | None = None
 
     # -- bookkeeping -------------------------------------------------------
-    def _load_id(self, step: str) -> str:
+    def step_key(self, step: str) -> str:
         return f"{self.run_id}-{step}"
 
     def done(self, table: str, step: str) -> bool:
-        if self._done is None:
-            self._done = self.wh.completed_loads()
-        return (table, self._load_id(step)) in self._done
+        return self.wh.step_rows(table, self.step_key(step)) is not None
 
     def _write(self, df: DataFrame, table: str, step: str, **layout) -> int:
-        """Write one load unless already recorded; returns rows of the load."""
-        load_id = self._load_id(step)
-        if self.done(table, step):
-            return self.rows_of(table, load_id)
+        """Write one load unless its step is already logged; returns rows of the load."""
+        key = self.step_key(step)
+        logged = self.wh.step_rows(table, key)
+        if logged is not None:
+            return logged
         self.hook("before", f"{table}:{step}")
-        self.wh.append(df, table, load_id, **layout)
-        rows = self.rows_of(table, load_id)
-        self.wh.record(table, load_id, rows)
-        if self._done is not None:
-            self._done.add((table, load_id))
+        failing = self.fault(f"{table}:{step}")
+        if failing is not None:
+            first = df.columns[0]
+            df = df.withColumn(first, F.when(failing, F.raise_error(F.lit(f"stopped during {table}")))
+                               .otherwise(F.col(first)))
+        rows = self.wh.append(df, table, key, **layout)
         self.hook("after", f"{table}:{step}")
         return rows
 
-    def rows_of(self, table: str, load_id: str) -> int:
-        schema = schemas.STAR_TABLES.get(table) or QUARANTINE_EVENTS
-        return self.wh.read_load(table, schema, load_id).count()
-
     def table(self, name: str) -> DataFrame:
         return self.wh.read(name, schemas.STAR_TABLES[name])
 
     # -- reset -------------------------------------------------------------
     def reset(self) -> None:
-        """Drop and re-create the seven tables and their quarantines, empty."""
-        if self.done("_reset", "reset"):
-            return
-        for name, schema in schemas.STAR_TABLES.items():
-            self.wh.reset(name, schema)
-        self.wh.reset("staging_events_rejects", QUARANTINE_EVENTS)
-        self.wh.reset("staging_songs_rejects", QUARANTINE_SONGS)
-        self.wh.record("_reset", self._load_id("reset"), 0)
+        """Drop and re-create the seven tables (and quarantines) empty: a new generation."""
+        self.wh.reset(self.step_key("reset"))
 
     # -- staging -----------------------------------------------------------
-    def stage(self, sources: Sources, report: RunReport | None = None) -> RunReport:
+    def stage(self, sources: Sources, report: RunReport | None = None, step_suffix: str = "") -> RunReport:
         """Stage the log, then the catalogue, from every feed present."""
         report = report or RunReport()
         if sources.listen_log is not None:
             res = staging.stage_listen_log(sources.listen_log)
-            self._stage_feed(res, "staging_events", "log", report, record_cols=None)
+            self._stage_feed(res, "staging_events", "log" + step_suffix, report, record_cols=None)
         if sources.log_lines is not None:
             paths = sources.json_paths
             lines = sources.log_lines
             numbered = number_lines(lines)
             nonblank = numbered.where(~json_text.is_blank(F.col("line")))
             res = json_text.stage_log_lines(nonblank, paths)
-            self._stage_feed(res, "staging_events", "log_text", report, record_cols=("source_file", "line_number", "line"))
+            self._stage_feed(res, "staging_events", "log_text" + step_suffix, report,
+                             record_cols=("source_file", "line_number", "line"))
         if sources.song_data is not None:
             res = staging.stage_song_data(sources.song_data)
-            self._stage_feed(res, "staging_songs", "song", report, record_cols=None)
+            self._stage_feed(res, "staging_songs", "song" + step_suffix, report, record_cols=None)
         if sources.song_files is not None:
             res = json_text.stage_song_files(sources.song_files)
-            self._stage_feed(res, "staging_songs", "song_text", report,
+            self._stage_feed(res, "staging_songs", "song_text" + step_suffix, report,
                              record_cols=("path", None, "body"))
         return report
 
     def _stage_feed(self, res: staging.StagingResult, table: str, step: str, report: RunReport,
                     record_cols) -> None:
-        annotated = res.annotated.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            accepted = annotated.where(F.col(staging.REASON).isNull()).select(*res.columns)
-            report.added[f"{table}:{step}"] = self._write(accepted, table, step)
-            report.rejected[f"{table}:{step}"] = self._write(
-                _quarantine_rows(annotated, record_cols), f"{table}_rejects", step
-            )
-        finally:
-            annotated.unpersist()
+        """Write accepted rows and their quarantine in one pass over the feed."""
+        key = self.step_key(step)
+        logged = self.wh.step_rows(table, key)
+        if logged is not None:
+            report.added[f"{table}:{step}"] = logged
+            report.rejected[f"{table}:{step}"] = self.wh.step_rows(f"{table}_rejects", key) or 0
+            return
+        self.hook("before", f"{table}:{step}")
+        ok = F.col(staging.REASON).isNull()
+        quarantine = _quarantine_columns(res.annotated, record_cols)
+        combined = res.annotated.select(
+            *[F.when(ok, F.col(c)).alias(c) for c in res.columns],
+            *[F.when(~ok, q).alias(q_name) for q_name, q in quarantine],
+            F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("load_part"),
+        )
+        counts = self.wh.append_split(combined, "load_part", {
+            "accepted": (table, res.columns),
+            "rejected": (f"{table}_rejects", [n for n, _ in quarantine]),
+        }, key)
+        self.hook("after", f"{table}:{step}")
+        report.added[f"{table}:{step}"] = counts["accepted"]
+        report.rejected[f"{table}:{step}"] = counts["rejected"]
 
     # -- star --------------------------------------------------------------
     def build(self, step: str = "build", events: DataFrame | None = None,
               catalogue: DataFrame | None = None, parts: tuple[str, ...] = STAR,
-              time_from_whole_fact: bool = True) -> dict[str, int]:
+              time_from_whole_fact: bool = True, trim_trailing_blanks: bool = False) -> dict[str, int]:
         """Append the star tables built from ``events``/``catalogue`` (default: whole staging).
 
         ``time`` is derived from the stored fact: the whole table by default (so
@@ -163,7 +171,7 @@ class StarJob:
         catalogue = catalogue if catalogue is not None else self.table("staging_songs")
         added: dict[str, int] = {}
         if "songplay" in parts:
-            added["songplay"] = self.build_songplay(events, catalogue, step)
+            added["songplay"] = self.build_songplay(events, catalogue, step, trim_trailing_blanks)
         if "users" in parts:
             added["users"] = self._write(star.users(events), "users", step, sort_by=["level"])
         if "songs" in parts:
@@ -173,20 +181,16 @@ class StarJob:
             added["artists"] = self._write(star.artists(catalogue), "artists", step)
         if "time" in parts:
             fact = (self.table("songplay") if time_from_whole_fact
-                    else self.wh.read_load("songplay", schemas.SONGPLAY, self._load_id(step)))
+                    else self.wh.read_step("songplay", schemas.SONGPLAY, self.step_key(step)))
             added["time"] = self._write(star.time(fact), "time", step)
         return added
 
     def build_songplay(self, events: DataFrame, catalogue: DataFrame, step: str,
                        trim_trailing_blanks: bool = False) -> int:
         if self.done("songplay", step):
-            return self.rows_of("songplay", self._load_id(step))
-        # Ids continue after every other load of the table (an interrupted
-        # attempt of this very load is replaced, so it is left out).
-        others = self.wh.read("songplay", schemas.SONGPLAY, with_load=True).where(
-            F.col("load") != self._load_id(step)
-        )
-        start = identity.next_id_after(others, "songplay_id")
+            return self.wh.step_rows("songplay", self.step_key(step))
+        # Ids continue after every load already logged.
+        start = identity.next_id_after(self.table("songplay"), "songplay_id")
         rows = star.songplay(events, catalogue, trim_trailing_blanks)
         fact = identity.dense_id(rows, "songplay_id", start=start)
         fact = constraints.guard_not_null(fact, "songplay", schemas.required(schemas.SONGPLAY))
@@ -220,31 +224,31 @@ def number_lines(lines: DataFrame, block: int = 100_000) -> DataFrame:
     return numbered.drop("_block", "_offset")
 
 
-def _quarantine_rows(annotated: DataFrame, record_cols) -> DataFrame:
-    rejected = annotated.where(F.col(staging.REASON).isNotNull())
+def _quarantine_columns(annotated: DataFrame, record_cols) -> list[tuple[str, Column]]:
+    """Quarantine columns (name, expression) of a staging feed's rejected records."""
     if record_cols is None:
         # Decoded records: keep the whole record as JSON text.
         raw = [c for c in annotated.columns if c.startswith("_raw_")]
         record = F.to_json(F.struct(*[F.col(c).alias(c[len("_raw_"):]) for c in raw]))
-        src = "_raw_source_file" if "_raw_source_file" in raw else None
-        file_col = F.col(src) if src else F.lit(None).cast("string")
+        file_col = F.col("_raw_source_file") if "_raw_source_file" in raw else F.lit(None).cast("string")
         line_col = F.lit(None).cast("bigint")
     else:
         file_name, number_name, text_name = record_cols
         file_col = F.col(f"_raw_{file_name}")
         line_col = F.col(f"_raw_{number_name}") if number_name else F.lit(None).cast("bigint")
         record = F.col(f"_raw_{text_name}")
-    return rejected.select(
-        file_col.alias("source_file"),
-        line_col.cast("bigint").alias("line_number"),
-        record.alias("record"),
-        F.col(staging.REASON).alias("reason"),
-        F.col(staging.FAILED_COLUMN).alias("column_name"),
-    )
-
-
-def new_job(spark: SparkSession, root: str, run_id: str = "run1", hook: StepHook | None = None) -> StarJob:
-    return StarJob(Warehouse(spark, root), run_id, hook)
+    return [
+        ("source_file", file_col),
+        ("line_number", line_col.cast("bigint")),
+        ("record", record),
+        ("reason", F.col(staging.REASON)),
+        ("column_name", F.col(staging.FAILED_COLUMN)),
+    ]
+
+
+def new_job(spark: SparkSession, root: str, run_id: str = "run1", hook: StepHook | None = None,
+            fault: Callable[[str], Column | None] | None = None) -> StarJob:
+    return StarJob(Warehouse(spark, root), run_id, hook, fault)
 
 
 def stage_rows(job: StarJob, df: DataFrame, table: str, step: str) -> int:

@@ -86,6 +86,49 @@ def build_songplay_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table("songplay")
 
 
+def songplay_trimmed_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songplay fact with trailing blanks ignored when matching artist and title."""
+    job = _staged(spark, data_dir, "songplay-trimmed")
+    job.build(parts=("songplay",), trim_trailing_blanks=True)
+    return job.table("songplay")
+
+
+def songplay_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with song, artist, listener and time attributes, one row per fact row.
+
+    Each dimension joined has one row per key (songs and artists de-duplicated,
+    listeners at their latest record), so no fact row is multiplied.  The
+    wide table is stored range-partitioned and sorted by start time.
+    """
+    from tunestar.operators import dims
+
+    job = _staged(spark, data_dir, "enriched")
+    job.build(parts=("songplay",))
+    fact = job.table("songplay")
+    res = staging.stage_song_data(tables.song_data(spark, data_dir))
+    songs = dims.songs_current(staging.accepted_with(res, "source_file")).select(
+        "song_id", "title", "year", "duration"
+    )
+    artists = dims.artists_current(res.accepted).select("artist_id", F.col("name").alias("artist_name"))
+    users = dims.users_current(tables.listen_log(spark, data_dir)).select(
+        "user_id", "first_name", "last_name", "gender"
+    )
+    wide = (
+        fact.join(songs, "song_id", "left")
+        .join(artists, "artist_id", "left")
+        .join(users, "user_id", "left")
+        .select(
+            "songplay_id", "start_time", "user_id", "level", "song_id", "title", "year", "duration",
+            "artist_id", "artist_name", "first_name", "last_name", "gender", "session_id",
+            F.hour("start_time").cast("smallint").alias("hour"),
+            F.weekofyear("start_time").cast("smallint").alias("week"),
+            (F.dayofweek("start_time") - 1).cast("smallint").alias("weekday"),
+        )
+    )
+    job.wh.append(wide, "songplay_enriched", "enriched", range_by="start_time", sort_by=["start_time"])
+    return job.wh.read("songplay_enriched", wide.schema)
+
+
 def build_users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One users row per play with a known user, stored in level order."""
     job = _staged(spark, data_dir, "users", songs=False)

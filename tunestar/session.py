@@ -40,6 +40,8 @@ def build_session(
         # failed write adds nothing to a table.
         "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "1",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Partitioned writes keep a few files open instead of sorting rows first.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -83,3 +85,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one job run."""
     return f"{shared_root(spark)}/tunestar/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_python_code() -> None:
+    """Send this package's Python functions to workers by value.
+
+    Pandas UDFs and ``mapInPandas`` functions defined here then run on
+    executors that do not have the package installed (no ``--py-files``).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["tunestar"])

@@ -1,19 +1,28 @@
-"""A folder of Parquet tables with append-by-load semantics.
-
-Each table is a folder; every append lands in its own partition
-``load=<load_id>``.  Writing a load uses dynamic partition overwrite, so
-repeating the same load (after a crash, a restart or a replayed batch)
-replaces exactly that load and never doubles rows.  A failed write commits
-nothing: Spark stages task output and publishes a partition only when the job
-commits, and readers skip the ``_``/``.`` prefixed staging folders.
-
-A small ``_loads`` table records each completed write (table, load id, rows),
-written after the table's own commit; it is what restartable jobs consult.
+"""A folder of Parquet tables whose contents are defined by a load log.
+
+Each table is a folder; every append writes a new sub-folder ``load=<id>``
+(a fresh id per attempt).  A small log table, ``_loads``, lists the loads that
+completed, and only those are read.  This gives, without deleting anything:
+
+- atomic appends: a write that crashed part way, or finished without being
+  logged, is never read; a restart simply writes a new attempt;
+- idempotent steps: each load carries a step key (e.g. ``run1-build``); a step
+  already logged is skipped on restart or replay;
+- cheap resets: a reset is one log entry that starts a new generation;
+  tables show only the loads of the current generation.
+
+Row counts of each load come from an ``Observation`` on the write itself, so
+logging costs no extra pass over the data.  A *split* append writes rows of
+two tables (e.g. accepted rows and their quarantine) in one job, as the parts
+``load_part=<part>`` of one load, and logs each part under its own table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,89 +30,152 @@ LOAD = "load"
 _LOG = "_loads"
 _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
-    T.StructField("load_id", T.StringType()),
+    T.StructField("step", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("generation", T.LongType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("logged_at", T.LongType()),
 ])
+_RESET = "_reset"
 
 
 class Warehouse:
-    """Path-based tables under ``root``; the schema of each table is declared by the caller."""
+    """Path-based tables under ``root``; each reader supplies the table's schema."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[tuple] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    # -- DDL ---------------------------------------------------------------
-    def reset(self, table: str, schema: T.StructType) -> None:
-        """Drop the table's rows and leave it empty with ``schema`` (Spark's overwrite)."""
-        empty = self.spark.createDataFrame([], schema).withColumn(LOAD, F.lit(None).cast("string"))
-        (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(LOAD).parquet(self.path(table)))
-
-    # -- writes ------------------------------------------------------------
-    def append(self, df: DataFrame, table: str, load_id: str, sort_by: list[str] | None = None,
-               range_by: str | None = None, files: int | None = None) -> None:
-        """Store ``df`` as load ``load_id`` of ``table`` (replacing an earlier attempt).
-
-        ``range_by`` range-partitions rows so each file covers a disjoint,
-        ascending key range; ``sort_by`` orders rows inside each file.
+    # -- the load log --------------------------------------------------------
+    def _log(self) -> list[tuple]:
+        """All log entries (a small table: one row per completed write)."""
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_LOG}").collect()
+            except Exception:
+                rows = []
+            self._entries = [tuple(r) for r in rows]
+        return self._entries
+
+    def _append_log(self, table: str, step: str, location: str, generation: int, rows: int) -> None:
+        self._append_logs([(table, step, location, generation, rows)])
+
+    def _append_logs(self, entries: list[tuple]) -> None:
+        """Log several entries in one small file (one commit)."""
+        now = time.time_ns()
+        stamped = [(*e, now) for e in entries]
+        self.spark.createDataFrame(stamped, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/{_LOG}"
+        )
+        self._log().extend(stamped)
+
+    @property
+    def generation(self) -> int:
+        gens = [e[3] for e in self._log() if e[0] == _RESET]
+        return max(gens) if gens else 0
+
+    def loads(self, table: str) -> list[tuple[str, str, int]]:
+        """(step, location, rows) of the table's logged loads in this generation, in log order."""
+        gen = self.generation
+        entries = sorted((e for e in self._log() if e[0] == table and e[3] == gen), key=lambda e: e[5])
+        return [(e[1], e[2], e[4]) for e in entries]
+
+    def step_rows(self, table: str, step: str) -> int | None:
+        """Rows of a logged step of ``table`` (None when the step has not completed)."""
+        for s, _, rows in self.loads(table):
+            if s == step:
+                return rows
+        return None
+
+    def reset(self, step: str = "reset") -> bool:
+        """Start a new generation: every table reads as empty.  Once per step key."""
+        if any(e[0] == _RESET and e[1] == step for e in self._log()):
+            return False
+        self._append_log(_RESET, step, "", self.generation + 1, 0)
+        return True
+
+    # -- writes ---------------------------------------------------------------
+    def append(self, df: DataFrame, table: str, step: str, sort_by: list[str] | None = None,
+               range_by: str | None = None, files: int | None = None) -> int:
+        """Write ``df`` as a new load of ``table`` and log it under ``step``; returns its rows.
+
+        ``range_by`` range-partitions rows so files cover disjoint, ascending
+        key ranges; ``sort_by`` orders rows inside each file.
         """
         out = df
         if range_by is not None:
             out = out.repartitionByRange(files, range_by) if files else out.repartitionByRange(range_by)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        (out.withColumn(LOAD, F.lit(load_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD).parquet(self.path(table)))
-
-    def record(self, table: str, load_id: str, rows: int) -> None:
-        """Durably note that ``load_id`` of ``table`` is complete."""
-        entry = self.spark.createDataFrame([(table, load_id, rows)], _LOG_SCHEMA)
-        entry.write.mode("append").parquet(f"{self.root}/{_LOG}")
-
-    # -- reads -------------------------------------------------------------
-    def read(self, table: str, schema: T.StructType, with_load: bool = False) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField(LOAD, T.StringType())])
-        df = self.spark.read.schema(full).parquet(self.path(table))
-        return df if with_load else df.drop(LOAD)
-
-    def read_load(self, table: str, schema: T.StructType, load_id: str) -> DataFrame:
-        """One load of a table (partition pruning reads only its folder)."""
-        return self.read(table, schema, with_load=True).where(F.col(LOAD) == load_id).drop(LOAD)
-
-    def completed(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_LOG}")
-        except Exception:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-
-    def completed_loads(self, table: str | None = None) -> set[tuple[str, str]]:
-        """(table, load id) pairs recorded as complete (a small, bounded list)."""
-        df = self.completed()
-        if table is not None:
-            df = df.where(F.col("table_name") == table)
-        return {(r.table_name, r.load_id) for r in df.select("table_name", "load_id").distinct().collect()}
-
-    # -- snapshots ---------------------------------------------------------
-    def latest_version(self, table: str) -> str | None:
-        """Highest recorded version id (``v000001`` ...) of a snapshot table."""
-        done = sorted(load for t, load in self.completed_loads(table) if t == table)
-        return done[-1] if done else None
+        location = f"{table}/{LOAD}={step}-{uuid.uuid4().hex[:8]}"
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        out.write.mode("append").parquet(f"{self.root}/{location}")
+        rows = int(obs.get["rows"])
+        self._append_log(table, step, location if rows else "", self.generation, rows)
+        return rows
+
+    def append_split(self, df: DataFrame, part_col: str, parts: dict[str, tuple[str, list[str]]],
+                     step: str) -> dict[str, int]:
+        """Write rows of several tables in one job and log each part as a load of its table.
+
+        ``parts`` maps a value of ``part_col`` to (table, columns of that table).
+        Every column not of a row's own part should be null there; nulls cost
+        next to nothing in Parquet.
+        """
+        folder = f"{next(iter(parts.values()))[0]}/{LOAD}={step}-{uuid.uuid4().hex[:8]}"
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(obs, *[
+            F.count_if(F.col(part_col) == F.lit(value)).alias(value) for value in parts
+        ])
+        counted.write.mode("append").partitionBy(part_col).parquet(f"{self.root}/{folder}")
+        metrics = obs.get
+        entries = []
+        counts = {}
+        for value, (table, _) in parts.items():
+            rows = int(metrics[value])
+            counts[value] = rows
+            entries.append((table, step, f"{folder}/{part_col}={value}" if rows else "", self.generation, rows))
+        self._append_logs(entries)
+        return counts
 
     def write_snapshot(self, df: DataFrame, table: str, sort_by: list[str] | None = None) -> str:
-        """Store ``df`` as the next version of a snapshot table; returns the version id."""
-        latest = self.latest_version(table)
-        version = f"v{(int(latest[1:]) + 1 if latest else 1):06d}"
+        """Store ``df`` as the next version of a snapshot table; returns the version step."""
+        version = f"v{len(self.loads(table)) + 1:06d}"
         self.append(df, table, version, sort_by=sort_by)
-        self.record(table, version, self.read_load(table, df.schema, version).count())
         return version
 
-    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
-        version = self.latest_version(table)
-        if version is None:
+    # -- reads ----------------------------------------------------------------
+    def _read_loads(self, table: str, schema: T.StructType, locations: list[str]) -> DataFrame:
+        paths = [f"{self.root}/{loc}" for loc in locations if loc]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.read_load(table, schema, version)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """All logged loads of ``table`` in the current generation."""
+        return self._read_loads(table, schema, [load for _, load, _ in self.loads(table)])
+
+    def read_step(self, table: str, schema: T.StructType, step: str) -> DataFrame:
+        """The load written by one step."""
+        return self._read_loads(table, schema, [load for s, load, _ in self.loads(table) if s == step])
+
+    def read_except(self, table: str, schema: T.StructType, step: str) -> DataFrame:
+        """Every load but the one of ``step``."""
+        return self._read_loads(table, schema, [load for s, load, _ in self.loads(table) if s != step])
+
+    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
+        """The newest load (for snapshot tables)."""
+        loads = self.loads(table)
+        return self._read_loads(table, schema, [loads[-1][1]] if loads else [])
+
+    def applied(self, marker: str, batch_id: str) -> bool:
+        """Whether a batch has been recorded under ``marker`` in this generation."""
+        return any(s == batch_id for s, _, _ in self.loads(marker))
+
+    def mark_applied(self, marker: str, batch_id: str) -> None:
+        self._append_log(marker, batch_id, "", self.generation, 0)
