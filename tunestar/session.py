@@ -20,6 +20,7 @@ def build_session(
     app_name: str = "tunestar",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Return a session configured for the jobs in this package.
 
@@ -45,6 +46,8 @@ def build_session(
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
