@@ -54,13 +54,18 @@ class Warehouse:
     def _log(self) -> list[tuple]:
         """All log entries (a small table: one row per completed write)."""
         if self._entries is None:
-            try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_LOG}").collect()
-            except Exception:
-                rows = []
+            path = f"{self.root}/{_LOG}"
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(path).collect() if self._exists(path) else []
             self._entries = [tuple(r) for r in rows]
         return self._entries
 
+    def _exists(self, path: str) -> bool:
+        """Whether a folder exists, asked through Hadoop's file system API."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+
     def _append_log(self, table: str, step: str, location: str, generation: int, rows: int) -> None:
         self._append_logs([(table, step, location, generation, rows)])
 
@@ -143,10 +148,16 @@ class Warehouse:
         self._append_logs(entries)
         return counts
 
-    def write_snapshot(self, df: DataFrame, table: str, sort_by: list[str] | None = None) -> str:
-        """Store ``df`` as the next version of a snapshot table; returns the version step."""
-        version = f"v{len(self.loads(table)) + 1:06d}"
-        self.append(df, table, version, sort_by=sort_by)
+    def write_snapshot(self, df: DataFrame, table: str, sort_by: list[str] | None = None,
+                       step: str | None = None) -> str:
+        """Store ``df`` as the next version of a snapshot table; returns the version step.
+
+        With ``step`` (e.g. a stream batch id) the version is written at most
+        once: the logged snapshot itself records that the step was applied.
+        """
+        version = step or f"v{len(self.loads(table)) + 1:06d}"
+        if step is None or self.step_rows(table, step) is None:
+            self.append(df, table, version, sort_by=sort_by)
         return version
 
     # -- reads ----------------------------------------------------------------
