@@ -1,7 +1,7 @@
 """A folder of Parquet tables whose contents are defined by a load log.
 
 Each table is a folder; every append writes a new sub-folder ``load=<id>``
-(a fresh id per attempt).  A small log table, ``_loads``, lists the loads that
+(a fresh id per attempt).  A small log, ``_loads``, lists the loads that
 completed, and only those are read.  This gives, without deleting anything:
 
 - atomic appends: a write that crashed part way, or finished without being
@@ -12,13 +12,16 @@ completed, and only those are read.  This gives, without deleting anything:
   tables show only the loads of the current generation.
 
 Row counts of each load come from an ``Observation`` on the write itself, so
-logging costs no extra pass over the data.  A *split* append writes rows of
+logging costs no extra pass over the data.  Log entries are small JSON files
+written through Hadoop's file system API and published by an atomic rename,
+so logging needs no Spark job.  A *split* append writes rows of
 two tables (e.g. accepted rows and their quarantine) in one job, as the parts
 ``load_part=<part>`` of one load, and logs each part under its own table.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -28,14 +31,6 @@ from pyspark.sql import types as T
 
 LOAD = "load"
 _LOG = "_loads"
-_LOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("step", T.StringType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("generation", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("logged_at", T.LongType()),
-])
 _RESET = "_reset"
 
 
@@ -51,31 +46,48 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     # -- the load log --------------------------------------------------------
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
     def _log(self) -> list[tuple]:
-        """All log entries (a small table: one row per completed write)."""
+        """All log entries (a small list: one entry per completed write)."""
         if self._entries is None:
-            path = f"{self.root}/{_LOG}"
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(path).collect() if self._exists(path) else []
-            self._entries = [tuple(r) for r in rows]
+            fs, folder = self._fs(f"{self.root}/{_LOG}")
+            entries = []
+            if fs.exists(folder):
+                for status in fs.listStatus(folder):
+                    name = status.getPath().getName()
+                    if not name.endswith(".json") or name.startswith((".", "_")):
+                        continue
+                    stream = fs.open(status.getPath())
+                    try:
+                        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                    finally:
+                        stream.close()
+                    entries += [tuple(json.loads(line)) for line in text.splitlines() if line.strip()]
+            self._entries = entries
         return self._entries
 
-    def _exists(self, path: str) -> bool:
-        """Whether a folder exists, asked through Hadoop's file system API."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
-
     def _append_log(self, table: str, step: str, location: str, generation: int, rows: int) -> None:
         self._append_logs([(table, step, location, generation, rows)])
 
     def _append_logs(self, entries: list[tuple]) -> None:
-        """Log several entries in one small file (one commit)."""
+        """Log several entries in one small file, published by an atomic rename."""
         now = time.time_ns()
         stamped = [(*e, now) for e in entries]
-        self.spark.createDataFrame(stamped, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{_LOG}"
-        )
+        body = "".join(json.dumps(list(e)) + "\n" for e in stamped)
+        name = f"{now:020d}-{uuid.uuid4().hex[:8]}.json"
+        fs, tmp = self._fs(f"{self.root}/{_LOG}/.{name}.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
+        _, final = self._fs(f"{self.root}/{_LOG}/{name}")
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not publish log entry {name}")
         self._log().extend(stamped)
 
     @property
