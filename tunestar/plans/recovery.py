@@ -35,6 +35,11 @@ def run_star_job(job: StarJob, spark: SparkSession, data_dir: str) -> None:
 
 def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the job after the songplay write and during the artists write; restart to the end."""
+    return run_with_stops(spark, data_dir).counts()
+
+
+def run_with_stops(spark: SparkSession, data_dir: str) -> StarJob:
+    """The job stopped twice and restarted; returns the finished job."""
     root = fresh_folder(spark, "resume")
 
     def stop_after_songplay(phase: str, step: str) -> None:
@@ -56,7 +61,7 @@ def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             if "stopped during" not in str(err):
                 raise
             continue
-    return new_job(spark, root).counts()
+    return new_job(spark, root)
 
 
 LOADED_FILES = T.StructType([
@@ -90,6 +95,11 @@ def load_log_batch(job: StarJob, offered: DataFrame, batch: int) -> None:
 
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log in two batches split by file date; a replay of all files adds nothing."""
+    return run_incremental(spark, data_dir).wh.read("loaded_files", LOADED_FILES)
+
+
+def run_incremental(spark: SparkSession, data_dir: str) -> StarJob:
+    """The incremental job (catalogue once, two log batches, one replay); returns the job."""
     root = fresh_folder(spark, "incremental")
     job = new_job(spark, root, run_id="inc")
     job.reset()
@@ -103,4 +113,4 @@ def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_log_batch(job, log.where(~early), 2)
     # Every file offered again: all are recorded as loaded, so nothing is staged.
     load_log_batch(job, log, 3)
-    return job.wh.read("loaded_files", LOADED_FILES)
+    return job
