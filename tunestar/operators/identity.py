@@ -51,15 +51,17 @@ def dense_id(df: DataFrame, name: str, start: int | Column = 0, buckets: int | N
         ).alias("_bucket_offset"),
     )
 
-    order = [F.col(c).asc_nulls_first() for c in cols]
+    # A second 64-bit hash of the row leads the order: the sort settles almost
+    # every comparison on that prefix; the columns only break hash ties.
+    grouped = grouped.withColumn("_order_hash", F.xxhash64(F.lit("order"), *[F.col(c) for c in cols]))
+    order = [F.col("_order_hash")] + [F.col(c).asc_nulls_first() for c in cols]
     within = Window.partitionBy(_B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranked = grouped.withColumn("_before", F.coalesce(F.sum(_N).over(within), F.lit(0)))
     ranked = ranked.join(F.broadcast(offsets), _B).select(
         *cols, _N, (start_col + F.col("_bucket_offset") + F.col("_before")).alias(_FIRST)
     )
 
-    single = ranked.where(F.col(_N) == 1).select(F.col(_FIRST).alias(name), *cols)
-    few = ranked.where((F.col(_N) > 1) & (F.col(_N) <= chunk)).select(
+    few = ranked.where(F.col(_N) <= chunk).select(
         F.explode(F.sequence(F.col(_FIRST), F.col(_FIRST) + F.col(_N) - 1)).alias(name), *cols
     )
     many = ranked.where(F.col(_N) > chunk).select(
@@ -75,7 +77,7 @@ def dense_id(df: DataFrame, name: str, start: int | Column = 0, buckets: int | N
         ).alias(name),
         *cols,
     )
-    return single.unionByName(few).unionByName(many)
+    return few.unionByName(many)
 
 
 def next_id_after(stored: DataFrame | None, name: str) -> int:
