@@ -19,9 +19,9 @@ def test_fact_plan_pushes_filters_and_prunes_columns(spark, odd_dir):
     assert "EqualTo(page,NextSong)" in plan
     assert "IsNotNull(artist)" in plan and "IsNotNull(song)" in plan
     # Every staged column is checked on load, so all are read; the file name is not.
-    scan = next(line for line in plan.splitlines() if "listen_log" in line and "ReadSchema" in line)
-    read = scan.split("ReadSchema: struct<", 1)[1].split(">")[0]
-    assert "source_file:" not in read and "userAgent:" in read
+    scan = next(line for line in plan.splitlines() if "FileScan parquet [artist#" in line)
+    read = scan.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+    assert "source_file#" not in read and "userAgent#" in read
 
 
 def test_core_build_runs_without_python(spark, odd_dir):
