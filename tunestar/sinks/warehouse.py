@@ -179,8 +179,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def refresh(self) -> None:
+        """Forget the cached log so loads logged by other writers become visible."""
+        self._entries = None
+
     def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """All logged loads of ``table`` in the current generation."""
+        """All logged loads of ``table`` in the current generation (log re-read first)."""
+        self.refresh()
         return self._read_loads(table, schema, [load for _, load, _ in self.loads(table)])
 
     def read_step(self, table: str, schema: T.StructType, step: str) -> DataFrame:
