@@ -11,8 +11,8 @@ completed, and only those are read.  This gives, without deleting anything:
 - cheap resets: a reset is one log entry that starts a new generation;
   tables show only the loads of the current generation.
 
-Row counts of each load come from an ``Observation`` on the write itself, so
-logging costs no extra pass over the data.  Log entries are small JSON files
+Row counts of each load are read from the written files' Parquet footers
+(no pass over the data).  Log entries are small JSON files
 written through Hadoop's file system API and published by an atomic rename,
 so logging needs no Spark job.  A *split* append writes rows of
 two tables (e.g. accepted rows and their quarantine) in one job, as the parts
@@ -25,7 +25,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,13 +129,21 @@ class Warehouse:
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         location = f"{table}/{LOAD}={step}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
         out.write.mode("append").parquet(f"{self.root}/{location}")
-        rows = int(obs.get["rows"])
+        rows = self._rows_at(location)
         self._append_log(table, step, location if rows else "", self.generation, rows)
         return rows
 
+    def _rows_at(self, location: str) -> int:
+        """Rows of a written folder, from its Parquet footers (an empty folder has none)."""
+        fs, folder = self._fs(f"{self.root}/{location}")
+        if not fs.exists(folder):
+            return 0
+        files = [st for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")]
+        if not files:
+            return 0
+        return self.spark.read.parquet(f"{self.root}/{location}").count()
+
     def append_split(self, df: DataFrame, part_col: str, parts: dict[str, tuple[str, list[str]]],
                      step: str) -> dict[str, int]:
         """Write rows of several tables in one job and log each part as a load of its table.
@@ -145,16 +153,11 @@ class Warehouse:
         next to nothing in Parquet.
         """
         folder = f"{next(iter(parts.values()))[0]}/{LOAD}={step}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        counted = df.observe(obs, *[
-            F.count_if(F.col(part_col) == F.lit(value)).alias(value) for value in parts
-        ])
-        counted.write.mode("append").partitionBy(part_col).parquet(f"{self.root}/{folder}")
-        metrics = obs.get
+        df.write.mode("append").partitionBy(part_col).parquet(f"{self.root}/{folder}")
         entries = []
         counts = {}
         for value, (table, _) in parts.items():
-            rows = int(metrics[value])
+            rows = self._rows_at(f"{folder}/{part_col}={value}")
             counts[value] = rows
             entries.append((table, step, f"{folder}/{part_col}={value}" if rows else "", self.generation, rows))
         self._append_logs(entries)
