@@ -23,7 +23,7 @@ HOT_COUNTERS = 2000
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct listeners per day estimated with a HyperLogLog++ sketch per day."""
+    """Distinct listeners per day estimated with an HLL sketch per day."""
     p = listener_plays(spark, data_dir)
     return p.groupBy("day").agg(sketches.approx_distinct("userId", DAILY_LG_K).alias("approx_active_users"))
 

@@ -197,8 +197,9 @@ class StarJob:
         return self._write(fact, "songplay", step, range_by="start_time", sort_by=["start_time"])
 
     def counts(self) -> DataFrame:
-        """Row count of each of the seven tables (one small job per table)."""
-        rows = [(name, self.table(name).count()) for name in schemas.STAR_TABLES]
+        """Row count of each of the seven tables, summed from the load log (no data read)."""
+        self.wh.refresh()
+        rows = [(name, sum(r for _, _, r in self.wh.loads(name))) for name in schemas.STAR_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
