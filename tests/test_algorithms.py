@@ -166,3 +166,19 @@ def test_streams_match_batch(spark, odd_dir, name):
 
 def _text(row) -> tuple:
     return tuple(map(str, row))
+
+
+def test_exact_median_matches_numpy(spark):
+    from tunestar.operators.quantiles import exact_median
+
+    rnd = random.Random(11)
+    rows = [("hot", float(rnd.randrange(500))) for _ in range(5001)]          # odd count, many ties
+    rows += [("even", float(x)) for x in (4, 1, 3, 2)]
+    rows += [("one", 7.5), ("nulls", None), ("nulls", 2.0), ("nulls", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        values = [v for k, v in rows if k == g and v is not None]
+        want[g] = float(np.median(values))
+    assert got == want

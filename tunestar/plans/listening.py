@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions.timeparts import from_epoch_millis, to_epoch_millis
 from tunestar.operators import star
+from tunestar.operators.quantiles import exact_median
 from tunestar.operators.sequences import with_previous
 from tunestar.plans.inputs import LISTENER_PLAYS_SQL as _LP
 from tunestar.plans.inputs import known_user, listener_plays, log
@@ -172,13 +173,16 @@ def session_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (day, level): sessions, mean plays, mean/median/max minutes."""
     s = session_records(spark, data_dir, logged_in_only=True)
     s = s.withColumn("day", F.to_date("session_start")).withColumn("minutes", F.col("duration_seconds") / 60.0)
-    return s.groupBy("day", "level").agg(
+    stats = s.groupBy("day", "level").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("plays").alias("avg_plays"),
         F.avg("minutes").alias("avg_minutes"),
-        F.median("minutes").alias("median_minutes"),
         F.max("minutes").alias("max_minutes"),
     )
+    medians = exact_median(s, ["day", "level"], "minutes", "median_minutes")
+    return stats.join(medians, ["day", "level"], "left").select(
+        "day", "level", "sessions", "avg_plays", "avg_minutes", "median_minutes", "max_minutes"
+    )
 
 
 def hourly_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,12 +289,13 @@ def user_inactivity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         ((F.col("ts") - F.col("prev_ts")) / HOUR_MS).alias("gap_hours"),
         F.col("prev_start_time").alias("gap_start"),
     )
-    return gaps.groupBy("user_id").agg(
+    stats = gaps.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("gaps"),
         F.max("gap_hours").alias("longest_gap_hours"),
         F.min_by("gap_start", F.struct((-F.col("gap_hours")).alias("g"), F.col("gap_start"))).alias("longest_gap_start"),
-        F.median("gap_hours").alias("median_gap_hours"),
     )
+    medians = exact_median(gaps, ["user_id"], "gap_hours", "median_gap_hours")
+    return stats.join(medians, "user_id")
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
