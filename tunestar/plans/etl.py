@@ -189,8 +189,9 @@ class StarJob:
                        trim_trailing_blanks: bool = False) -> int:
         if self.done("songplay", step):
             return self.wh.step_rows("songplay", self.step_key(step))
-        # Ids continue after every load already logged.
-        start = identity.next_id_after(self.table("songplay"), "songplay_id")
+        # Every load holds dense ids from its start, so the next id is the
+        # number of rows already logged: no scan of the stored fact.
+        start = self.wh.total_rows("songplay")
         rows = star.songplay(events, catalogue, trim_trailing_blanks)
         fact = identity.dense_id(rows, "songplay_id", start=start)
         fact = constraints.guard_not_null(fact, "songplay", schemas.required(schemas.SONGPLAY))

@@ -108,6 +108,11 @@ class Warehouse:
                 return rows
         return None
 
+    def total_rows(self, table: str) -> int:
+        """Rows of all logged loads of ``table`` in this generation (from the log alone)."""
+        self.refresh()
+        return sum(rows for _, _, rows in self.loads(table))
+
     def reset(self, step: str = "reset") -> bool:
         """Start a new generation: every table reads as empty.  Once per step key."""
         if any(e[0] == _RESET and e[1] == step for e in self._log()):
