@@ -22,7 +22,7 @@ from tunestar.session import fresh_folder
 from tunestar.sinks.warehouse import Warehouse
 from tunestar.sources import json_text, tables
 
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 BATCH_SPLIT = "2021-01-01"
 
 
@@ -84,12 +84,12 @@ def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods during which a listener's level stayed the same (a type-2 history)."""
     lg = tables.listen_log(spark, data_dir).where(known_user() & F.col("level").isNotNull())
     rows = lg.select(F.col("userId").cast("int").alias("user_id"), "ts", "level").distinct()
-    prev = with_previous(rows, ["user_id"], F.floor(F.col("ts") / DAY_MS),
+    prev = with_previous(rows, ["user_id"], F.floor(F.col("ts") / HOUR_MS),
                          [F.col("ts"), F.col("level")], ["level"])
     starts = prev.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
     # The next period's start: the previous row in descending time order.
     nxt = with_previous(starts.select("user_id", "ts", "level"), ["user_id"],
-                        -F.floor(F.col("ts") / DAY_MS), [F.col("ts"), F.col("level")],
+                        -F.floor(F.col("ts") / HOUR_MS), [F.col("ts"), F.col("level")],
                         ["ts"], prefix="next_", descending=True)
     out = nxt.select(
         "user_id", "level",

@@ -2,7 +2,7 @@
 
 All are aggregations with map-side partial aggregation.  Per-listener ordered
 logic goes through :func:`tunestar.operators.sequences.with_previous` (buckets by
-day), or first reduces to one row per (listener, day), which is bounded by the
+hour), or first reduces to one row per (listener, day), which is bounded by the
 log's time span, so a listener holding a tenth of the log never lands in one
 task whole.
 """
@@ -19,7 +19,6 @@ from tunestar.operators.sequences import with_previous
 from tunestar.plans.inputs import LISTENER_PLAYS_SQL as _LP
 from tunestar.plans.inputs import known_user, listener_plays, log
 
-DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
 
@@ -254,7 +253,7 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _dedup_listener_rows(spark, data_dir).where(known_user() & F.col("level").isNotNull())
     rows = rows.withColumn("user_id", F.col("userId").cast("int"))
     prev = with_previous(
-        rows, ["user_id"], F.floor(F.col("ts") / DAY_MS),
+        rows, ["user_id"], F.floor(F.col("ts") / HOUR_MS),
         [F.col("ts"), F.col("itemInSession"), F.col("level"), F.col("page"), F.col("sessionId"),
          F.col("source_file")],
         ["level", "page"],
@@ -281,7 +280,7 @@ def user_inactivity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("page") == star.PLAY_PAGE) & known_user()
     ).withColumn("user_id", F.col("userId").cast("int"))
     prev = with_previous(
-        rows.select("user_id", "ts", "start_time"), ["user_id"], F.floor(F.col("ts") / DAY_MS),
+        rows.select("user_id", "ts", "start_time"), ["user_id"], F.floor(F.col("ts") / HOUR_MS),
         [F.col("ts")], ["ts", "start_time"],
     )
     gaps = prev.where(F.col("prev_ts").isNotNull()).select(

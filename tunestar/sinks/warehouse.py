@@ -139,11 +139,20 @@ class Warehouse:
         self._append_log(table, step, location if rows else "", self.generation, rows)
         return rows
 
-    def _rows_at(self, location: str) -> int:
-        """Rows of a written folder, from its Parquet footers (an empty folder has none)."""
+    def _rows_at(self, location: str, recursive: bool = False) -> int:
+        """Rows of a written folder, from its Parquet footers (0 when it holds no data file).
+
+        With ``recursive`` only whether any data file exists below is checked (1 or 0).
+        """
         fs, folder = self._fs(f"{self.root}/{location}")
         if not fs.exists(folder):
             return 0
+        if recursive:
+            files = fs.listFiles(folder, True)
+            while files.hasNext():
+                if files.next().getPath().getName().endswith(".parquet"):
+                    return 1
+            return 0
         files = [st for st in fs.listStatus(folder) if st.getPath().getName().endswith(".parquet")]
         if not files:
             return 0
@@ -159,10 +168,15 @@ class Warehouse:
         """
         folder = f"{next(iter(parts.values()))[0]}/{LOAD}={step}-{uuid.uuid4().hex[:8]}"
         df.write.mode("append").partitionBy(part_col).parquet(f"{self.root}/{folder}")
+        written = {}
+        if self._rows_at(folder, recursive=True):
+            # One footer-count job for all parts.
+            per_part = self.spark.read.parquet(f"{self.root}/{folder}").groupBy(part_col).count().collect()
+            written = {str(r[part_col]): int(r["count"]) for r in per_part}
         entries = []
         counts = {}
         for value, (table, _) in parts.items():
-            rows = self._rows_at(f"{folder}/{part_col}={value}")
+            rows = written.get(value, 0)
             counts[value] = rows
             entries.append((table, step, f"{folder}/{part_col}={value}" if rows else "", self.generation, rows))
         self._append_logs(entries)
