@@ -182,3 +182,15 @@ def test_exact_median_matches_numpy(spark):
         values = [v for k, v in rows if k == g and v is not None]
         want[g] = float(np.median(values))
     assert got == want
+
+
+def test_split_median_path_matches_numpy(spark, monkeypatch):
+    from tunestar.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 10)
+    monkeypatch.setattr(quantiles, "CUTS", 8)
+    rnd = random.Random(13)
+    rows = [("big", float(rnd.randrange(300))) for _ in range(2000)] + [("tiny", 1.0), ("tiny", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in quantiles.exact_median(df, ["g"], "v").collect()}
+    assert got == {g: float(np.median([v for k, v in rows if k == g])) for g in ("big", "tiny")}

@@ -6,7 +6,8 @@ Here each group is cut into sub-ranges at cut points from a bounded-memory
 quantile sketch; counting rows per sub-range (a small table) tells which
 sub-range holds the middle rank(s), and only those rows are ranked exactly.
 The result is exact whatever the sketch's error: the sketch only decides how
-the rows are split.
+the rows are split.  Groups of at most ``DIRECT_LIMIT`` values skip the sketch
+and are ranked directly: such a group is small enough for one task.
 """
 
 from __future__ import annotations
@@ -14,16 +15,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CUTS = 256
+CUTS = 1024
+DIRECT_LIMIT = 1_000_000
 
 
 def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median") -> DataFrame:
     """Per group, the exact median of non-null ``value`` (mean of the middle two for even counts)."""
     v = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sizes = v.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    small = v.join(sizes.where(F.col("_n") <= DIRECT_LIMIT), groups)
+    direct = _middle(small.withColumn("_rank", F.row_number().over(
+        Window.partitionBy(*groups).orderBy("_v"))), groups, out)
+    large = v.join(sizes.where(F.col("_n") > DIRECT_LIMIT).select(*groups), groups, "left_semi")
+    return direct.unionByName(_split_median(large, groups, out))
+
+
+def _middle(ranked: DataFrame, groups: list[str], out: str) -> DataFrame:
+    low = F.floor((F.col("_n") + 1) / 2)
+    high = F.ceil((F.col("_n") + 1) / 2)
+    middle = ranked.where((F.col("_rank") == low) | (F.col("_rank") == high))
+    return middle.groupBy(*groups).agg(F.avg("_v").alias(out))
+
+
+def _split_median(v: DataFrame, groups: list[str], out: str) -> DataFrame:
+    """Median of large groups: rank only the sketch sub-range holding the middle."""
     probabilities = [i / CUTS for i in range(1, CUTS)]
     cuts = v.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", probabilities, 10_000).alias("_cuts"),
+        F.percentile_approx("_v", probabilities, 10 * CUTS).alias("_cuts"),
     )
     # Sub-range of a value: how many cut points lie strictly below it.
     sub = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_v")))
@@ -39,6 +58,4 @@ def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "media
     ).select(*groups, "_b", "_start", "_n")
     rows = binned.select(*groups, "_b", "_v").join(wanted, [*groups, "_b"])
     rank = F.col("_start") + F.row_number().over(Window.partitionBy(*groups, "_b").orderBy("_v"))
-    ranked = rows.withColumn("_rank", rank)
-    middle = ranked.where((F.col("_rank") == low) | (F.col("_rank") == high))
-    return middle.groupBy(*groups).agg(F.avg("_v").alias(out))
+    return _middle(rows.withColumn("_rank", rank), groups, out)
