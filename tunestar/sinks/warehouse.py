@@ -41,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list[tuple] | None = None
+        self._known: dict[str, list[tuple]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -52,21 +53,29 @@ class Warehouse:
         return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
     def _log(self) -> list[tuple]:
-        """All log entries (a small list: one entry per completed write)."""
+        """All log entries (a small list: one entry per completed write).
+
+        Log files never change once published, so a refresh lists the folder
+        and reads only files it has not read before.
+        """
         if self._entries is None:
             fs, folder = self._fs(f"{self.root}/{_LOG}")
-            entries = []
+            entries = list(self._known.values()) if self._known else []
+            entries = [e for batch in entries for e in batch]
             if fs.exists(folder):
+                io = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
                 for status in fs.listStatus(folder):
                     name = status.getPath().getName()
-                    if not name.endswith(".json") or name.startswith((".", "_")):
+                    if not name.endswith(".json") or name.startswith((".", "_")) or name in self._known:
                         continue
                     stream = fs.open(status.getPath())
                     try:
-                        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                        text = io.toString(stream, "UTF-8")
                     finally:
                         stream.close()
-                    entries += [tuple(json.loads(line)) for line in text.splitlines() if line.strip()]
+                    batch = [tuple(json.loads(line)) for line in text.splitlines() if line.strip()]
+                    self._known[name] = batch
+                    entries += batch
             self._entries = entries
         return self._entries
 
@@ -89,6 +98,7 @@ class Warehouse:
         if not fs.rename(tmp, final):
             raise OSError(f"could not publish log entry {name}")
         self._log().extend(stamped)
+        self._known[name] = stamped
 
     @property
     def generation(self) -> int:
