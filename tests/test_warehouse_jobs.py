@@ -68,3 +68,30 @@ def test_incremental_equals_single_run(spark, odd_dir):
     assert sorted(r.songplay_id for r in fact.collect()) == list(range(fact.count()))
     assert _rows(fact, ["songplay_id"]) == _rows(straight.table("songplay"), ["songplay_id"])
 
+
+
+def test_keyed_dimension_deltas_compaction_and_replay(spark, odd_dir):
+    from tunestar.operators import dims
+    from tunestar.plans.dimensions import KeyedDimension, merge_users
+    from tunestar import schemas
+
+    log = spark.read.parquet(f"{odd_dir}/listen_log.parquet")
+    files = sorted(r.source_file for r in log.select("source_file").distinct().collect())
+    wh = Warehouse(spark, fresh_folder(spark, "keyed"))
+    dim = KeyedDimension(wh, "users_current", schemas.USERS_CURRENT, ["user_id"], merge_users, compact_every=3)
+    step = max(1, len(files) // 7)
+    for i in range(0, len(files), step):
+        batch = log.where(F.col("source_file").isin(files[i:i + step]))
+        assert dim.apply(dims.users_current(batch), f"b{i}")
+        assert not dim.apply(dims.users_current(batch), f"b{i}")  # a replay changes nothing
+    assert any(s.startswith("base-") for s, _, _ in wh.loads("users_current"))
+    assert _rows(dim.current()) == _rows(dims.users_current(log))
+
+
+def test_stream_users_equal_batch_dimension(spark, odd_dir):
+    from tunestar.operators import dims
+    from tunestar.plans import streams
+
+    got = streams.stream_users_upsert(spark, odd_dir)
+    want = dims.users_current(spark.read.parquet(f"{odd_dir}/listen_log.parquet"))
+    assert _rows(got) == _rows(want)

@@ -57,15 +57,74 @@ def merge_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+class KeyedDimension:
+    """A one-row-per-key table kept as a base snapshot plus small delta loads.
+
+    A batch writes rows only for the keys it touches (merged with their stored
+    rows), so its cost follows the batch, not the dimension.  Reading takes
+    each key's row from the newest load holding it.  Every ``compact_every``
+    deltas the current rows are written as a new base, which bounds the
+    number of loads a read combines.  Steps are named after the batch, so a
+    replayed batch is recognised and skipped.
+    """
+
+    def __init__(self, wh: Warehouse, table: str, schema, key: list[str],
+                 merge, compact_every: int = 16):
+        self.wh, self.table, self.schema, self.key = wh, table, schema, key
+        self.merge, self.compact_every = merge, compact_every
+
+    def _live_loads(self) -> list[tuple[str, str, int]]:
+        self.wh.refresh()
+        loads = self.wh.loads(self.table)
+        bases = [i for i, (step, _, _) in enumerate(loads) if step.startswith("base-")]
+        return loads[bases[-1]:] if bases else loads
+
+    def current(self) -> DataFrame:
+        loads = [entry for entry in self._live_loads() if entry[1]]
+        if not loads:
+            return self.wh.spark.createDataFrame([], self.schema)
+        parts = [
+            self.wh.spark.read.schema(self.schema).parquet(f"{self.wh.root}/{location}").withColumn("_seq", F.lit(i))
+            for i, (_, location, _) in enumerate(loads)
+        ]
+        tagged = parts[0]
+        for part in parts[1:]:
+            tagged = tagged.unionByName(part)
+        if len(parts) == 1:
+            return tagged.drop("_seq")
+        cols = [f.name for f in self.schema.fields]
+        newest = tagged.groupBy(*self.key).agg(
+            F.max_by(F.struct(*[c for c in cols if c not in self.key]), F.col("_seq")).alias("_row")
+        )
+        return newest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in cols if c not in self.key])
+
+    def applied(self, batch_id: str) -> bool:
+        return any(step.endswith(f"-{batch_id}") for step, _, _ in self.wh.loads(self.table))
+
+    def apply(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge ``batch`` (rows in the table's layout) into the dimension; False if already applied."""
+        self.wh.refresh()
+        if self.applied(batch_id):
+            return False
+        stored = self.current()
+        touched = batch.select(*self.key).distinct()
+        merged = self.merge(stored.join(touched, self.key, "left_semi"), batch)
+        deltas = len(self._live_loads())
+        if deltas >= self.compact_every:
+            whole = stored.join(touched, self.key, "left_anti").unionByName(merged)
+            self.wh.append(whole, self.table, f"base-{batch_id}", sort_by=self.key)
+        else:
+            self.wh.append(merged, self.table, f"delta-{batch_id}", sort_by=self.key)
+        return True
+
+
+def users_dimension(wh: Warehouse) -> KeyedDimension:
+    return KeyedDimension(wh, "users_current", schemas.USERS_CURRENT, ["user_id"], merge_users)
+
+
 def apply_users_batch(wh: Warehouse, batch_log: DataFrame, batch_id: str) -> bool:
     """Merge a batch of log records into the stored users dimension; False if already applied."""
-    if wh.applied("users_current_batches", batch_id):
-        return False
-    stored = wh.read_latest("users_current", schemas.USERS_CURRENT)
-    merged = merge_users(stored, dims.users_current(batch_log))
-    wh.write_snapshot(merged, "users_current", sort_by=["user_id"])
-    wh.mark_applied("users_current_batches", batch_id)
-    return True
+    return users_dimension(wh).apply(dims.users_current(batch_log), batch_id)
 
 
 def upsert_users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +136,7 @@ def upsert_users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_users_batch(wh, log.where(~early), "from-" + BATCH_SPLIT)
     # A replay of the same batch is recognised and changes nothing.
     apply_users_batch(wh, log.where(~early), "from-" + BATCH_SPLIT)
-    return wh.read_latest("users_current", schemas.USERS_CURRENT)
+    return users_dimension(wh).current()
 
 
 def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
