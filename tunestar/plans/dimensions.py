@@ -195,17 +195,14 @@ def upsert_songs_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly delivered catalogue files into the songs dimension built from the decoded feed."""
     wh = Warehouse(spark, fresh_folder(spark, "songs-upsert"))
     res = staging.stage_song_data(tables.song_data(spark, data_dir))
-    wh.write_snapshot(dims.songs_current(staging.accepted_with(res, "source_file")), "songs_current",
-                      sort_by=["song_id"])
+    wh.append(dims.songs_current(staging.accepted_with(res, "source_file")), "songs_current", "base-decoded",
+              sort_by=["song_id"])
     files = json_text.stage_song_files(tables.song_files(spark, data_dir))
     batch = staging.accepted_with(files, "path").withColumnRenamed("path", "source_file")
-    for _ in range(2):  # the second application is a replay and is skipped
-        if wh.applied("songs_current_batches", "song_files"):
-            continue
-        stored = wh.read_latest("songs_current", schemas.SONGS_CURRENT)
-        wh.write_snapshot(merge_songs(stored, batch), "songs_current", sort_by=["song_id"])
-        wh.mark_applied("songs_current_batches", "song_files")
-    return wh.read_latest("songs_current", schemas.SONGS_CURRENT)
+    songs = KeyedDimension(wh, "songs_current", schemas.SONGS_CURRENT, ["song_id"], merge_songs)
+    songs.apply(batch, "song_files")
+    songs.apply(batch, "song_files")  # a replayed batch is recognised and skipped
+    return songs.current()
 
 
 def artists_dim_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
