@@ -241,7 +241,11 @@ def _grouped(marked: DataFrame, order: Column, distance: int) -> DataFrame:
     linked = connected(links(nodes, distance)).withColumnRenamed("node", "fingerprint")
     firsts = nodes.join(linked, "fingerprint").groupBy("component").agg(F.min("own").alias("of_group"))
     of_linked = linked.join(firsts, "component").select("fingerprint", "of_group")
-    return nodes.join(of_linked, "fingerprint", "left").select("fingerprint", F.coalesce("of_group", "own").alias("first"))
+    groups = nodes.join(of_linked, "fingerprint", "left").select("fingerprint", F.coalesce("of_group", "own").alias("first"))
+    # Stored, so that Spark can split a fingerprint with very many documents when they are joined with this.
+    folder = fresh_folder(spark, "groups")
+    groups.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
