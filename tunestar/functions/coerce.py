@@ -68,6 +68,8 @@ def to_truncated_decimal(raw: Column, precision: int, scale: int, text: bool) ->
         present = raw.isNotNull()
         return Converted(F.when(present, value), present & value.isNull(), _false())
     src = F.trim(raw) if text else raw
+    if text:  # a cast rounds digits beyond the scale, so they are cut off first
+        src = F.regexp_replace(src, r"^([+-]?\d*\.\d{18})\d+$", "$1")
     exact = src.try_cast("decimal(38,18)")
     truncated = F.when(exact >= 0, F.floor(exact, F.lit(scale))).otherwise(
         F.ceil(exact, F.lit(scale))
@@ -119,22 +121,16 @@ def convert_record(
 
     Returns the converted columns (aliased, in schema order), the rejection
     reason (``bad_value`` wins over ``too_wide``; null when the record is
-    accepted) and the first staging column, in column order, failing for that
-    reason.
+    accepted) and the first staging column, in column order, that fails for
+    either reason.
     """
-    values, bad_names, wide_names = [], [], []
+    values, bad, wide, failing = [], [], [], []
     for field in schema.fields:
         raw = raws.get(field.name, F.lit(None))
         as_text = text or field.name in blank_is_null
         conv = convert(raw, field, as_text)
         values.append(conv.value.cast(field.dataType).alias(field.name))
-        bad_names.append(F.when(conv.bad, F.lit(field.name)))
-        wide_names.append(F.when(conv.wide, F.lit(field.name)))
-    first_bad = F.coalesce(*bad_names)
-    first_wide = F.coalesce(*wide_names)
-    reason = (
-        F.when(first_bad.isNotNull(), F.lit("bad_value"))
-        .when(first_wide.isNotNull(), F.lit("too_wide"))
-    )
-    column = F.coalesce(first_bad, first_wide)
-    return values, reason, column
+        bad.append(F.when(conv.bad, F.lit("bad_value")))
+        wide.append(F.when(conv.wide, F.lit("too_wide")))
+        failing.append(F.when(conv.bad | conv.wide, F.lit(field.name)))
+    return values, F.coalesce(*bad, *wide), F.coalesce(*failing)

@@ -85,15 +85,16 @@ def width_report(df: DataFrame, columns: dict[str, tuple[str, int]]) -> DataFram
     )
 
 
-def repeated_keys(df: DataFrame, table: str, key: str, ts_format: str = "yyyy-MM-dd HH:mm:ss.SSS") -> DataFrame:
-    """Key values occurring more than once (nulls ignored), as text, with their copies."""
+def repeated_keys(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Key values occurring more than once (nulls ignored), as text, with their copies.
+
+    Times are written to the millisecond.  They are grouped as they are and
+    formatted without a zone: clocks that are set forward or back don't matter.
+    """
     k = F.col(key)
     dtype = dict(df.dtypes)[key]
-    text = F.date_format(k, ts_format) if dtype.startswith("timestamp") else k.cast("string")
-    return (
-        df.where(k.isNotNull())
-        .groupBy(text.alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(F.lit(table).alias("table_name"), "key_value", "copies")
-    )
+    repeated = df.where(k.isNotNull()).groupBy(k.alias("_key")).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    text = F.col("_key").cast("string")
+    if dtype.startswith("timestamp"):
+        text = F.rpad(F.concat(F.substring(text, 1, 19), F.lit("."), F.substring(text, 21, 3)), 23, "0")
+    return repeated.select(F.lit(table).alias("table_name"), text.alias("key_value"), "copies")

@@ -99,7 +99,7 @@ class KeyedDimension:
         return newest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in cols if c not in self.key])
 
     def applied(self, batch_id: str) -> bool:
-        return any(step.endswith(f"-{batch_id}") for step, _, _ in self.wh.loads(self.table))
+        return any(step in (f"base-{batch_id}", f"delta-{batch_id}") for step, _, _ in self.wh.loads(self.table))
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` (rows in the table's layout) into the dimension; False if already applied."""

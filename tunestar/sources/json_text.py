@@ -5,8 +5,9 @@ Parsing runs inside the JVM with ``try_parse_json`` (VARIANT).  Two rules the
 variant parser does not enforce by itself are added here:
 
 - a record must be exactly one JSON object: the text is also parsed wrapped
-  in ``[...]``; two objects side by side then fail to parse, and a
-  comma-separated pair yields an array of two elements;
+  in ``[...]`` and in ``{"r": ...}``.  Two objects side by side then fail to
+  parse, a comma-separated pair yields two elements, and a stray bracket can
+  close one of the wrappers but not both;
 - repeated keys: ``try_parse_json`` already returns null for them.
 """
 
@@ -34,7 +35,8 @@ def single_object(text: Column) -> tuple[Column, Column]:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     elements = F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
     first = F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
-    ok = wrapped.isNotNull() & (elements == 1) & first.isNotNull()
+    named = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    ok = wrapped.isNotNull() & (elements == 1) & first.isNotNull() & named.isNotNull()
     parsed = F.try_parse_json(text)
     malformed = ~F.coalesce(ok & parsed.isNotNull(), F.lit(False))
     return F.when(~malformed, parsed), malformed
