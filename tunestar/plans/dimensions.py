@@ -1,9 +1,9 @@
 """Dimension maintenance: one-row-per-key dimensions, merges and level history.
 
-Merges are snapshot rewrites: the merged dimension is written as the next
-version of a snapshot table, and the batch id is recorded so a replayed batch
-is recognised and skipped.  Dimensions are keyed by listener or song, so a
-rewrite is proportional to the dimension, not to the log.
+A merge writes only the rows of the listeners or songs that a batch touches, as
+a delta on top of the stored ones, and from time to time all of them as a new
+base.  Loads are named after their batch, so a replayed batch is recognised and
+skipped.
 """
 
 from __future__ import annotations
