@@ -10,6 +10,7 @@ from tunestar.plans import (
     estimates,
     fact_reports,
     graphs,
+    journeys,
     layouts,
     listening,
     models,
