@@ -63,7 +63,7 @@ class WordBpe:
         pattern = made["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces_of = regex.compile(pattern).findall
         # The same for ASCII text in lower case, where the standard library's faster matcher will do.
-        self.plain_pieces_of = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")).findall
+        self.plain_pieces_of = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII).findall
         names = {v: k for k, v in (model["vocab"] | special).items()}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
 
