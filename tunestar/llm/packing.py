@@ -71,23 +71,18 @@ def pack(docs: DataFrame, tokenizer: Broadcast, length: int = 4096, end_id: int
 
     totals = sorted(tokens.groupBy("part").agg(F.max(F.col("at") + F.col("doc_tokens"))).collect())
     sums = accumulate((n for _, n in totals), initial=0)
-    before = spark.sparkContext.broadcast({part: first for (part, _), first in zip(totals, sums)})
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, ids, size, part, at in zip(*(c.to_pylist() for c in batch.columns)):
-                first = at + before.value[part]
-                borders = [first, *range((first // length + 1) * length, first + size, length), first + size]
-                for a, b in zip(borders, borders[1:]):
-                    piece = ids[(a - first) * 4 : (b - first) * 4]
-                    rows.append((doc_id, a - first, b - a, piece, size, a // length, a % length))
-            columns = list(zip(*rows)) or [()] * 7
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3)],
-                names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
-            )
-
-    return tokens.select("doc_id", "ids", "doc_tokens", "part", "at").mapInArrow(
-        cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    # One row for each partition, whatever the size of the corpus.
+    before = spark.createDataFrame([(part, first) for (part, _), first in zip(totals, sums)], "part int, before long")
+    placed = tokens.join(F.broadcast(before), "part").withColumn("first", F.col("before") + F.col("at"))
+    cut = placed.select(
+        "doc_id", "ids", "doc_tokens", "first",
+        F.explode(F.expr(f"sequence(first div {length}, (first + doc_tokens - 1) div {length})")).alias("sequence_id"),
+    )
+    border = F.col("sequence_id") * length
+    start = F.greatest(border - F.col("first"), F.lit(0))
+    size = F.least(border + length - F.col("first"), "doc_tokens") - start
+    return cut.select(
+        "doc_id", start.alias("start"), size.alias("length"),
+        F.substring("ids", (4 * start + 1).cast("int"), (4 * size).cast("int")).alias("ids"),
+        "doc_tokens", "sequence_id", F.greatest(F.col("first") - border, F.lit(0)).alias("offset"),
     )
