@@ -7,6 +7,7 @@ splits and numbers the words; Python only sees the distinct ones.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -81,8 +82,11 @@ def kept_in_worker(parts: Broadcast, build: Callable[..., Any]) -> Any:
 
     The broadcast holds a dict of plain values.  Workers keep broadcasts from
     task to task, so what is built from one, memo tables included, stays too.
+    What was built from an earlier broadcast refers to itself: it is collected
+    first, or both would take up memory.
     """
     held = parts.value
     if "built" not in held:
+        gc.collect()
         held["built"] = build(**held)
     return held["built"]
