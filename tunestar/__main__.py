@@ -1,4 +1,8 @@
-"""Run one job from the command line: ``python -m tunestar <job> <data_dir> [--rows N]``."""
+"""Run one job from the command line: ``python -m tunestar <job> <data_dir> [--rows N]``.
+
+``python -m tunestar load_folders --log URI --json-paths URI --songs URI --target URI``
+loads folders of JSON files into star tables below the target.
+"""
 
 from __future__ import annotations
 
@@ -46,7 +50,16 @@ def main() -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows of the result to show")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    folders = ("log", "json_paths", "songs", "target")
+    for name in folders:
+        parser.add_argument(f"--{name.replace('_', '-')}", help="for load_folders")
     args = parser.parse_args()
+    if args.job == "load_folders":
+        uris = [getattr(args, name) for name in folders]
+        if not all(uris):
+            parser.error("load_folders needs --log, --json-paths, --songs and --target")
+        star_jobs.load_folders(build_session(args.master), *uris).show(args.rows, truncate=False)
+        return
     available = jobs()
     if args.list or not args.job:
         for name in sorted(available):

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tunestar import schemas
 from tunestar.operators import constraints, identity, staging, star
-from tunestar.plans.etl import QUARANTINE_EVENTS, Sources, StarJob, new_job, number_lines
+from tunestar.plans.etl import QUARANTINE_EVENTS, STAR, Sources, StarJob, new_job
 from tunestar.plans.inputs import FACT_INPUTS_SQL as _FI
 from tunestar.plans.inputs import STAGED_EVENTS_SQL as _SE
 from tunestar.plans.inputs import STAGED_SONGS_SQL as _SS
 from tunestar.session import fresh_folder
-from tunestar.sources import json_text, tables
+from tunestar.sinks.warehouse import Warehouse
+from tunestar.sources import json_folders, json_text, tables
 
 
 def _job(spark: SparkSession, label: str) -> StarJob:
@@ -176,6 +177,34 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.counts()
 
 
+def load_folders(spark: SparkSession, log: str, json_paths: str, songs: str, target: str) -> DataFrame:
+    """Whole job from folders of JSON files into tables that can be queried below ``target``.
+
+    ``log`` and ``songs`` are folders, ``json_paths`` the log's path list.  The five
+    star tables and the rejected records become Parquet tables
+    ``<target>/<name>``.  Fails before any work if one of them exists.  Returns
+    each table's number of rows.
+    """
+    rejects = ("staging_events_rejects", "staging_songs_rejects")
+    if taken := [name for name in (*STAR, *rejects) if Warehouse(spark, target).exists(name)]:
+        raise FileExistsError(f"{target} already holds {', '.join(taken)}")
+    job = _job(spark, "folders")
+    job.stage(Sources(
+        log_lines=json_folders.log_lines(spark, log),
+        json_paths=json_folders.json_paths(spark, json_paths),
+        song_files=json_folders.song_files(spark, songs),
+    ))
+    job.build()
+    tables_by_name = {name: job.table(name) for name in STAR}
+    tables_by_name["songplay"] = (
+        tables_by_name["songplay"].repartitionByRange("start_time").sortWithinPartitions("start_time")
+    )
+    tables_by_name |= {name: job.wh.read(name, QUARANTINE_EVENTS) for name in rejects}
+    for name, table in tables_by_name.items():
+        table.write.mode("error").parquet(f"{target}/{name}")
+    return job.counts()
+
+
 def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage-and-build twice without a reset: every table grows as appends do."""
     root = fresh_folder(spark, "rerun")

@@ -46,6 +46,11 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def exists(self, table: str) -> bool:
+        """Whether anything is stored under the table's name."""
+        fs, folder = self._fs(self.path(table))
+        return fs.exists(folder)
+
     # -- the load log --------------------------------------------------------
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
