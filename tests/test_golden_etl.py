@@ -129,6 +129,14 @@ def test_bad_lines_are_quarantined(spark, job, line, reason, column):
     assert [(r.reason, r.column_name, r.record, r.line_number) for r in q] == [(reason, column, line, 2)]
 
 
+def test_lines_of_an_unnamed_file_are_loaded(spark, job):
+    sources = _sources(spark, log_lines=[LOG_LINES[0], "not json"])
+    sources.log_lines = sources.log_lines.withColumn("source_file", F.lit(None).cast("string"))
+    job.stage(sources)
+    assert job.table("staging_events").count() == 1
+    assert [r.line_number for r in job.wh.read("staging_events_rejects", QUARANTINE_EVENTS).collect()] == [2]
+
+
 def test_bad_catalogue_file_is_quarantined(spark, job):
     job.stage(_sources(spark, log_lines=LOG_LINES[:1], song_files=[SONG_FILES[0], '{"artist_latitude":1000.0}']))
     assert job.table("staging_songs").count() == 1

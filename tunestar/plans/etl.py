@@ -218,12 +218,15 @@ def number_lines(lines: DataFrame, block: int = 100_000) -> DataFrame:
     from pyspark.sql import Window
 
     w = Window.partitionBy("source_file").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("source_file", "_file", "_block", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy("source_file", "_file", "_block").orderBy("_row")
-    numbered = b.join(offsets, ["source_file", "_file", "_block"]).withColumn(
-        "line_number", F.col("_offset") + F.row_number().over(inner)
+    offsets = sizes.select(
+        F.col("source_file").alias("_in"), F.col("_file").alias("_part"), F.col("_block").alias("_at"),
+        F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"),
     )
-    return numbered.drop("_block", "_offset")
+    inner = Window.partitionBy("source_file", "_file", "_block").orderBy("_row")
+    # Lines of an unnamed file count too, so the join must match null names.
+    same = F.col("source_file").eqNullSafe(F.col("_in")) & (F.col("_file") == F.col("_part")) & (F.col("_block") == F.col("_at"))
+    numbered = b.join(offsets, same).withColumn("line_number", F.col("_offset") + F.row_number().over(inner))
+    return numbered.drop("_block", "_offset", "_in", "_part", "_at")
 
 
 def _quarantine_columns(annotated: DataFrame, record_cols) -> list[tuple[str, Column]]:
