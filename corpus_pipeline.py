@@ -34,7 +34,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 tokens: one row for each piece of a document."""
+    """Pack the documents into sequences of 4096 tokens: one row, with its token ids, for each piece of a document."""
     return queries.packed_pieces(docs)
 
 

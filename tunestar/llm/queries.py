@@ -101,16 +101,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens; a checksum stands for each piece's ids."""
+    """Pack documents into sequences of 4096 tokens; each piece has its ids and their checksum."""
     pieces = packing.pack(docs, bpe.load(docs.sparkSession, _vocabulary(TOKENIZER)))
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents: one row for each piece of a document in a sequence."""
-    return packed_pieces(_table(spark, data_dir, "documents"))
+    """Pack all documents: one row for each piece of a document in a sequence; a checksum stands for its ids."""
+    return packed_pieces(_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
