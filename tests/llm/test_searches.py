@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tunestar.llm import inner_product, permutation_index
+from tunestar.llm import inner_product, permutation_index, queries
 
 ODD = [(None, [1.0] * 16), (9_001, None), (9_002, [float("nan")] * 16), (9_003, [None] * 16), (9_004, [0.0] * 16)]
 
@@ -51,6 +51,14 @@ def test_largest_products(spark, spread):
         assert own == [(i + 1, v, int(score[v])) for i, v in enumerate(want.tolist())]
 
 
+def test_products_leave_out_vectors_that_are_not_finite(spark, tmp_path):
+    odd = [float("nan"), float("inf"), float("-inf"), None]
+    rows = [(i, [i / 64, 1.0]) for i in range(1, 25)] + [(40 + 20 * i, [x, 1.0]) for i, x in enumerate(odd)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = queries.largest_products(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(20, n + 1, i, 20 * i + 64 * 64) for n, i in enumerate([24, 23, 22, 21, *range(19, 3, -1)])]
+
+
 def test_few_or_no_vectors(spark):
     few = table(spark, [(1, [1.0] * 16), (2, [2.0] * 16)])
     assert [tuple(r)[:3] for r in permutation_index.nearest(few, few.where("id = 1")).collect()] == [(1, 1, 2)]

@@ -135,8 +135,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector, over components in whole 64ths."""
-    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
-    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), whole.alias("vector"))
+
+    def whole(x: Column) -> Column:
+        # Doubles from 2**53 on are whole already; NaN and infinities must stay what they are, to be left out.
+        x = 64 * x.cast("double")
+        return F.when(F.abs(x) < inner_product.EXACT, F.floor(x).cast("double")).otherwise(x)
+
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.transform("embedding", whole).alias("vector"))
     return inner_product.largest(vectors, vectors.where("id % 20 = 0"), k=20)
 
 
