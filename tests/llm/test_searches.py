@@ -36,6 +36,24 @@ def test_nearest_vectors(spark):
     assert hits >= 0.95 * 600
 
 
+@pytest.mark.parametrize("apart", [0.0, 1e-9, 1e-3])
+def test_nearest_vectors_with_a_third_in_one_group(spark, apart):
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(6_000, 16))
+    group = np.arange(0, 6_000, 3)
+    rows[group] = 0.3 * rows[0] + apart * draw.normal(size=(len(group), 16))  # in the middle, near to all
+    vectors = table(spark, enumerate(rows)).coalesce(1)
+    got = permutation_index.nearest(vectors, vectors.where("id % 100 = 0 and id < 9000"), k=10).collect()
+    inside = outside = 0
+    for query in range(0, 6_000, 100):
+        far = np.sqrt(((rows - rows[query]) ** 2).sum(axis=1))
+        far[query] = np.inf
+        want = np.lexsort((np.arange(len(rows)), far))[:10]
+        hits = len({r.vec_id for r in got if r.query_id == query} & set(want.tolist()))
+        inside, outside = (inside + hits, outside) if query % 3 == 0 else (inside, outside + hits)
+    assert inside >= 0.95 * 200 and outside >= 0.95 * 400
+
+
 @pytest.mark.parametrize("spread", [0.0, 1.5])
 def test_largest_products(spark, spread):
     draw = np.random.default_rng(2)
@@ -51,6 +69,28 @@ def test_largest_products(spark, spread):
         assert own == [(i + 1, v, int(score[v])) for i, v in enumerate(want.tolist())]
 
 
+def test_copies_do_not_push_out_nearer_vectors(spark):
+    draw = np.random.default_rng(4)
+
+    def steps(*shape: int) -> np.ndarray:
+        step = draw.normal(size=(*shape, 16))
+        return step / np.linalg.norm(step, axis=-1, keepdims=True)
+
+    copies = np.ones((2_000, 16))
+    asked = copies[:40] + 1.3 * steps(40)
+    near = (asked[:, None] + 1.2 * steps(40, 10)).reshape(-1, 16)
+    rows = np.concatenate([copies, asked, near, 3 * draw.normal(size=(3_560, 16))])
+    vectors = table(spark, enumerate(rows)).coalesce(1)
+    got = permutation_index.nearest(vectors, vectors.where("id >= 2000 and id < 2040"), k=10).collect()
+    hits = 0
+    for query in range(2_000, 2_040):
+        far = np.sqrt(((rows - rows[query]) ** 2).sum(axis=1))
+        far[query] = np.inf
+        want = np.lexsort((np.arange(len(rows)), far))[:10]
+        hits += len({r.vec_id for r in got if r.query_id == query} & set(want.tolist()))
+    assert hits >= 0.95 * 400
+
+
 def test_products_leave_out_vectors_that_are_not_finite(spark, tmp_path):
     odd = [float("nan"), float("inf"), float("-inf"), None]
     rows = [(i, [i / 64, 1.0]) for i in range(1, 25)] + [(40 + 20 * i, [x, 1.0]) for i, x in enumerate(odd)]

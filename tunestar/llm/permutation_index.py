@@ -4,7 +4,8 @@ Vectors that lie close together see the same pivots nearby, in nearly the same
 order.  Each vector is posted, with the pivot's place in its order, in the lists of its
 nearest pivots.  A query walks the lists of its own nearest pivots and adds up
 how well the places agree, which gives Spearman's footrule distance between the
-orders.  The vectors with the least distance are compared exactly.
+orders.  The vectors with the least distance are compared exactly; those with the
+same order count as one when the cut is made, and get in together.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from tunestar.llm.vectors import Best, matrix, search
 
 #: Pivots, and how many of them a vector is posted with.
 PIVOTS, NEAREST = 128, 64
-#: Compared exactly: this share of a task's vectors, and at least so many.
+#: Compared exactly: the vectors of this share of a task's different orders, and of at least so many.
 SHARE, LEAST = 0.1, 500
 
 
 def orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Each vector's nearest pivots, nearest first."""
-    apart = (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
+    # By differences: products would lose the distances within a tight group to rounding.
+    apart = np.empty((len(vectors), len(pivots)))
+    for at, pivot in enumerate(pivots):
+        apart[:, at] = ((vectors - pivot) ** 2).sum(axis=1)
     return np.argsort(apart, axis=1, kind="stable")[:, :NEAREST]
 
 
@@ -47,8 +51,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     def look(prepared: tuple, ids: np.ndarray, rows: np.ndarray, best: Best) -> None:
         query_ids, found, pivots, wanted = prepared
-        size = len(ids)
-        seen = orders(rows, pivots)
+        seen, numbers = orders(rows, pivots), {}
+        kind = np.array([numbers.setdefault(order.tobytes(), len(numbers)) for order in seen])
+        seen, size = seen[np.unique(kind, return_index=True)[1]], len(numbers)
         by_pivot = np.argsort(seen, axis=None, kind="stable")
         ends = np.cumsum(np.bincount(seen.ravel(), minlength=len(pivots)))
         posted, place = (x.astype(np.int32) for x in np.divmod(by_pivot, taken))
@@ -60,8 +65,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             for at, pivot in enumerate(order):
                 with_pivot, there = lists[pivot]
                 agree[with_pivot] += taken - np.maximum(there, at)
-            ranked = agree * size - np.arange(size)  # ties by id
-            near = np.argpartition(-ranked, compared - 1)[:compared]
+            least = np.partition(agree, size - compared)[size - compared]
+            near = np.flatnonzero((agree >= least)[kind])
             near = near[ids[near] != own]
             apart = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
             first = np.lexsort((ids[near], apart))[: best.k]
