@@ -17,6 +17,7 @@ from tunestar.llm import (
     bpe,
     inner_product,
     language,
+    merkle,
     packing,
     page_text,
     permutation_index,
@@ -148,3 +149,18 @@ def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether a copy without line ends of half the documents passes its check."""
+    docs = _table(spark, data_dir, "documents")
+    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    copied = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "source", merkle.row_digest(*others, F.col("text")).alias("leaf"), merkle.row_digest(*others, copied).alias("copy")
+    )
+    proved = merkle.manifest(leaves).withColumn("folded_root", merkle.folded(F.col("copy"), F.col("proof")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
