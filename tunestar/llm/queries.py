@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm import (
     bpe,
+    collocations,
     inner_product,
     language,
     merkle,
@@ -164,3 +165,8 @@ def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, among those that occur 100 times or more."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), least=100, first=2_000)
