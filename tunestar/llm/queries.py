@@ -25,8 +25,10 @@ from tunestar.llm import (
     quality,
     sharding,
     simhash,
+    token_files,
     url_filter,
 )
+from tunestar.session import fresh_folder
 
 #: The tokenizer's file in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
@@ -170,3 +172,12 @@ def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most, among those that occur 100 times or more."""
     return collocations.collocations(_table(spark, data_dir, "documents"), least=100, first=2_000)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files and read them back: each one's place, number of tokens and their checksum."""
+    folder = fresh_folder(spark, "token-files")
+    token_files.write(_table(spark, data_dir, "documents"), bpe.load(spark, _vocabulary(TOKENIZER)), folder, end_id=2)
+    return token_files.read(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
