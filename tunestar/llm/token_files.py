@@ -20,6 +20,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ SCHEMA = pa.schema([
     ("part", pa.int32()), ("at", pa.int64()), ("size", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
     ("table", pa.binary()), ("blocks", pa.list_(pa.binary())),
 ])
+#: Text encoded at once.
+SLICE_BYTES = 8 << 20
 #: Documents in a batch sent back to Spark.
 ROWS = 2_000
 HALF, FULL = np.uint64(32), np.uint64(0xFFFFFFFF)
@@ -168,6 +171,7 @@ class Coder:
 
     #: Words kept from one slice of text to the next; up to twice as many are held.
     KEPT = 150_000
+    AT_ONCE = 20_000
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
@@ -175,31 +179,12 @@ class Coder:
         self.library.no_padding()
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.marks = {"": b""} | {mark: self._ids(mark).tobytes() for mark in ",.;:!?"}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
-
-    @staticmethod
-    def _stem(word: str) -> tuple[str, str]:
-        """A word of letters without its capital, and the mark after it, which is a token of its own.
-
-        Only Latin letters that the library's normalizer leaves in one piece: of others, parts may join the mark.
-        """
-        mark = ""
-        if max(word, default="") >= "\u0250" or "İ" in word:
-            return word, mark
-        if word[-1:] in ",.;:!?" and word[:-1].isalpha():
-            word, mark = word[:-1], word[-1]
-        if "A" <= word[:1] <= "Z" and word.isalpha():
-            word = word[0].lower() + word[1:]
-        return word, mark
 
     def _words(self, words: list[str]) -> list[bytes]:
-        stems = [self._stem(word) for word in words]
-        known = {stem: self.newer.get(stem) or self.older.get(stem) for stem, _ in stems}
-        new = [stem for stem, ids in known.items() if ids is None]
-        if new:
+        known = {word: self.newer.get(word) or self.older.get(word) for word in words}
+        missing = iter([word for word, ids in known.items() if ids is None])
+        # The library's own record of a text takes far more memory than its ids, so it gets few words at a time.
+        while new := list(islice(missing, self.AT_ONCE)):
             coded = self.library.encode(" ".join(new), add_special_tokens=False)
             data = np.array(coded.ids, "<u4").tobytes()
             begins = np.fromiter((begin for begin, _ in coded.offsets), np.int64, len(coded.ids))
@@ -207,12 +192,16 @@ class Coder:
             known.update((word, data[a:b]) for word, a, b in zip(new, cuts.tolist(), cuts[1:].tolist()))
         if len(self.newer) > self.KEPT:
             self.newer, self.older = {}, self.newer
-        self.newer.update((stem, ids) for stem, ids in islice(known.items(), self.KEPT) if len(stem) < 64)
-        return [known[stem] + self.marks[mark] for stem, mark in stems]
+        self.newer.update((word, ids) for word, ids in islice(known.items(), self.KEPT) if len(word) < 64)
+        return list(known.values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, and where those of each text start (one position more than texts)."""
-        found = words_of(texts)
+        # Fewer different words: the library takes capitals for small letters, except in its special tokens,
+        # and a mark that follows a letter and ends a word is a token of its own.
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)
+        found = words_of(pc.replace_substring_regex(texts, r"([a-zß-öø-ÿ])([,.;:!?])(\s|$)", r"\1 \2\3"))
         coded = self._words(found.distinct)
         starts = np.cumsum([0, *map(len, coded)]) // 4
         lists = pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(np.frombuffer(b"".join(coded), "<u4"))).take(pa.array(found.codes))
@@ -244,7 +233,7 @@ def write(docs: DataFrame, tokenizer: Broadcast, folder: str, end_id: int) -> No
         filled = 0
         for batch in batches:
             ids, row = batch.column(0).to_pylist(), 0
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), SLICE_BYTES):
                 flat, starts = coder.encode(texts)
                 own = np.insert(flat, starts[1:], end_id)
                 keys += ids[row : row + len(texts)]
