@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tunestar.llm import token_files
+from tunestar.llm import coder, token_files
 from tunestar.session import fresh_folder
 
 
@@ -40,14 +40,14 @@ def test_damage_is_found():
 
 
 def test_words_encode_as_the_library_does(tokenizer_file, monkeypatch):
-    monkeypatch.setattr(token_files.Coder, "KEPT", 50)
+    monkeypatch.setattr(coder.Coder, "KEPT", 50)
     with open(tokenizer_file, encoding="utf-8") as file:
-        coder = token_files.Coder(file.read())
+        own = coder.Coder(file.read())
     library, draw = Tokenizer.from_file(tokenizer_file), random.Random(5)
     texts = ["".join(draw.choice("AabÉéİßΣσéls't'12 ..,!?\n\x1c 漢🎉<|") for _ in range(draw.randint(0, 60))) for _ in range(3_000)]
     texts += ["a<|endoftext|>b <|ENDOFTEXT|>. end.<|endoftext|>", "".join(map(chr, range(0x1C00, 0x1D00))), "".join(f"{chr(i)} " for i in range(0xA700, 0xA800))]
     for at in range(0, len(texts), 400):
-        flat, starts = coder.encode(pa.array(texts[at : at + 400]))
+        flat, starts = own.encode(pa.array(texts[at : at + 400]))
         for text, a, b in zip(texts[at : at + 400], starts, starts[1:]):
             assert flat[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, text
 

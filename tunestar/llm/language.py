@@ -9,25 +9,30 @@ tokenizer would choose it, decides.
 
 from __future__ import annotations
 
-import math
-import re
 from collections import Counter
 from collections.abc import Callable
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestar.llm.words import Memo, kept_in_worker, text_slices, words_of
+from tunestar.llm.words import kept_in_worker, text_slices, words_of
 
 #: What a text without letters gets.
 UNKNOWN = "und"
-#: Runs of letters; longer ones are scored in parts, which keeps products above zero.
-LETTERS = re.compile(r"[^\W\d_]{1,32}")
-#: Letters of the longest piece used.
-LONGEST = 8
+#: What separates runs of letters.
+OTHERS = r"[^\p{L}]+"
+#: A model is fitted to runs of up to so many letters, and to so many different ones of each language.
+LETTERS, RUNS = 32, 10_000
+#: Text scored at once.
+SLICE_BYTES = 8 << 20
+#: Letters times languages that are scored at once.
+LETTERS_AT_ONCE = 2_000_000
 #: Share of the probability that unseen pieces of a language get together.
 UNSEEN = 0.01
 
@@ -38,10 +43,10 @@ def letter_pieces(path: str) -> list[str]:
 
     vocabulary = SentencePieceProcessor(model_file=path)
     pieces = {vocabulary.id_to_piece(i).removeprefix("▁") for i in range(vocabulary.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and p == p.lower() and len(p) <= LONGEST)
+    return sorted(p for p in pieces if p.isalpha() and p == p.lower())
 
 
-def expected_pieces(word: str, odds: dict[str, float], other: float) -> dict[str, float]:
+def expected_pieces(word: str, odds: dict[str, float], other: float, longest: int) -> dict[str, float]:
     """How often each piece is expected in a word, over all its segmentations.
 
     ``other`` is the probability of a single letter that isn't among the pieces.
@@ -51,7 +56,7 @@ def expected_pieces(word: str, odds: dict[str, float], other: float) -> dict[str
     cuts = [
         (a, b, word[a:b], p)
         for b in range(1, size + 1)
-        for a in range(max(0, b - LONGEST), b)
+        for a in range(max(0, b - longest), b)
         if (p := odds.get(word[a:b], other if b - a == 1 else 0.0))
     ]
     for a, b, _, p in cuts:
@@ -64,19 +69,18 @@ def expected_pieces(word: str, odds: dict[str, float], other: float) -> dict[str
     return found
 
 
-def fit(texts: dict[str, list[str]], pieces: list[str], rounds: int = 2) -> dict[str, dict[str, float]]:
+def fit(runs: dict[str, dict[str, int]], pieces: list[str], rounds: int = 2) -> dict[str, dict[str, float]]:
     """Piece probabilities of each language by expectation maximisation.
 
-    ``texts`` has sample texts by language.  Every piece keeps some probability.
+    ``runs`` counts runs of letters by language.  Every piece keeps some probability.
     """
-    odds = {}
-    for language, own in texts.items():
-        words = Counter(run for text in own for run in LETTERS.findall(text.lower()))
+    odds, longest = {}, max(map(len, pieces), default=1)
+    for language, words in runs.items():
         now = {piece: len(piece) ** 2 / len(pieces) for piece in pieces}  # longer ones first, else letters win
         for _ in range(rounds):
             seen: Counter[str] = Counter()
             for word, times in words.items():
-                for piece, n in expected_pieces(word, now, 1e-6).items():
+                for piece, n in expected_pieces(word, now, 1e-6, longest).items():
                     seen[piece] += n * times
             total = sum(seen[piece] for piece in pieces) or 1.0
             now = {piece: (1 - UNSEEN) * seen[piece] / total + UNSEEN / len(pieces) for piece in pieces}
@@ -89,42 +93,70 @@ class Identifier:
 
     def __init__(self, odds: dict[str, dict[str, float]]):
         self.languages = sorted(odds)
-        self.columns = range(len(self.languages))
-        pieces = {piece for own in odds.values() for piece in own}
-        self.odds = {p: tuple(odds[x].get(p, 0.0) for x in self.languages) for p in pieces}
-        self.other = (UNSEEN / max(1, len(pieces)),) * len(self.languages)
-        self.runs = Memo(self._run)
-        self.words = Memo(self._word)
-
-    def _run(self, letters: str) -> tuple[float, ...]:
-        """The forward pass: the log-probability of a run of letters in each language."""
-        odds, columns = self.odds, self.columns
-        sums = [(1.0,) * len(self.languages)]
-        for end in range(1, len(letters) + 1):
-            now = [0.0] * len(self.languages)
-            for start in range(max(0, end - LONGEST), end):
-                chance = odds.get(letters[start:end])
-                if chance is None:
-                    if end - start > 1:
-                        continue
-                    chance = self.other
-                before = sums[start]
-                for k in columns:
-                    now[k] += before[k] * chance[k]
-            sums.append(now)
-        return tuple(math.log(max(x, 1e-300)) for x in sums[-1])
-
-    def _word(self, word: str) -> tuple[float, ...]:
-        """Log-probabilities of a word's runs of letters, and at the end how many letters it has."""
-        runs = LETTERS.findall(word.lower())
-        scores = [self.runs[run] for run in runs]
-        return (*(sum(s[k] for s in scores) for k in self.columns), float(sum(map(len, runs))))
+        pieces = sorted({piece for own in odds.values() for piece in own})
+        other = UNSEEN / max(1, len(pieces))  # of a letter that isn't among the pieces
+        self.chances = np.array([[odds[x].get(p, 0.0) for x in self.languages] for p in pieces] + [[other] * len(self.languages)])
+        self.sizes = np.array([*map(len, pieces), 1])
+        self.automaton = ahocorasick.Automaton()
+        for number, piece in enumerate(pieces):
+            self.automaton.add_word(piece, number)
+        self.automaton.make_automaton()
+
+    def _forward(self, runs: list[str]) -> np.ndarray:
+        """The forward pass: the log-probability of some runs of letters in each language.
+
+        All runs advance together by a letter a step.  The sum at a letter's end adds up, over all pieces
+        that end there, the sum where the piece starts times its probability.
+        """
+        sizes = np.array([*map(len, runs)])
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        owner = np.repeat(np.arange(len(runs)), sizes + 1)
+        matches = self.automaton.iter(" ".join(runs)) if len(self.automaton) else ()
+        found = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2)
+        ends, pieces = found[:, 0] + 1, found[:, 1]
+        alone = np.ones(len(owner), bool)  # letters that aren't pieces, after the ends of runs are taken out
+        alone[ends[self.sizes[pieces] == 1] - 1] = alone[begins + sizes] = False
+        alone = np.flatnonzero(alone)
+        ends = np.concatenate([ends, alone + 1])
+        pieces = np.concatenate([pieces, np.full(len(alone), len(self.sizes) - 1)])
+        steps = ends - begins[owner[ends]]
+        order = np.lexsort([ends, steps])
+        ends, pieces, steps = ends[order], pieces[order], steps[order]
+        starts = ends - self.sizes[pieces]
+
+        sums, logs = np.zeros((len(owner), len(self.languages))), np.zeros((len(runs), len(self.languages)))
+        sums[begins] = 1.0
+        longest = int(self.sizes.max())
+        borders = np.flatnonzero(np.diff(steps, prepend=0, append=0)).tolist()
+        for step, (a, b) in enumerate(zip(borders, borders[1:]), 1):
+            own = ends[a:b]
+            firsts = np.flatnonzero(np.diff(own, prepend=-1))
+            nodes = own[firsts]
+            sums[nodes] = np.add.reduceat(sums[starts[a:b]] * self.chances[pieces[a:b]], firsts, axis=0)
+            if step % longest == 0:  # scaled anew, or long runs would come to zero
+                scale = sums[nodes]
+                logs[owner[nodes]] += np.log(scale)
+                for back in range(longest):
+                    sums[nodes - back] /= scale
+        return logs + np.log(sums[begins + sizes])
+
+    def scores(self, runs: list[str]) -> np.ndarray:
+        """Log-probabilities of runs of letters, and at the end how many letters each has; memory is bounded."""
+        letters = np.cumsum([*map(len, runs)])
+        at, parts = 0, []
+        while at < len(runs):
+            before = letters[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(letters, before + LETTERS_AT_ONCE // max(1, len(self.languages)))))
+            parts.append(self._forward(runs[at:to]))
+            at = to
+        logs = np.concatenate(parts) if parts else np.zeros((0, len(self.languages)))
+        return np.column_stack([logs, np.diff(letters, prepend=0)])
 
     def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's likeliest language and that language's probability."""
-        found = words_of(texts)
+        found = words_of(pc.replace_substring_regex(pc.utf8_lower(texts), OTHERS, " "))
         width = len(self.languages) + 1
-        table = np.array([self.words[word] for word in found.distinct]).reshape(-1, width)
+        table = self.scores(found.distinct)
         sums = np.zeros((len(texts), width))
         full = np.flatnonzero(np.diff(found.starts))
         if len(full):
@@ -141,22 +173,20 @@ class Identifier:
 def train(docs: DataFrame, pieces: list[str], per_language: int = 120) -> Broadcast:
     """Fit a model to ``docs(doc_id, text, lang)`` and broadcast it.
 
-    It is fitted to about ``per_language`` texts of each language, chosen by a
-    hash of their id, whatever the size of the corpus.  Rows without a text or a
-    language are left out; without any rows, every text is of unknown language.
+    It is fitted to ``per_language`` texts of each language, chosen by a hash of
+    their id, whatever the size of the corpus: to the most frequent of their runs of letters.  Rows
+    without a text or a language are left out; without any rows, every text is of unknown language.
     """
-    spark = docs.sparkSession
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
-    texts: dict[str, list[str]] = {language: [] for language in counts}
-    if counts:
-        share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, 2 * per_language / n)))
-        place = (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("place")
-        sample = known.select("lang", "text", place).where(F.col("place") < share[F.col("lang")])
-        for language, text in sample.orderBy("place").limit(2 * per_language * len(counts)).select("lang", "text").collect():
-            if len(texts[language]) < per_language:
-                texts[language].append(text)
-    return spark.sparkContext.broadcast({"odds": fit(texts, pieces)})
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
+    sample = known.select("lang", "text", F.row_number().over(by_hash).alias("place")).where(F.col("place") <= per_language)
+    runs = sample.select("lang", F.explode(F.split(F.lower("text"), OTHERS)).alias("run")).where(F.length("run").between(1, LETTERS))
+    counts = runs.groupBy("lang", "run").agg(F.count(F.lit(1)).alias("n"))
+    most = Window.partitionBy("lang").orderBy(F.desc("n"), "run")
+    found: dict[str, dict[str, int]] = {}
+    for language, run, n in counts.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= RUNS).select("lang", "run", "n").collect():
+        found.setdefault(language, {})[run] = n
+    return docs.sparkSession.sparkContext.broadcast({"odds": fit(found, pieces)})
 
 
 def identify(model: Broadcast) -> Callable[[Column], Column]:
@@ -170,7 +200,7 @@ def identify(model: Broadcast) -> Callable[[Column], Column]:
     @F.arrow_udf("lang string, score double")
     def language(texts: pa.Array) -> pa.Array:
         identifier, names, scores = kept_in_worker(model, Identifier), [], []
-        for part in text_slices(texts):
+        for part in text_slices(texts, SLICE_BYTES):
             own, share = identifier.identify(part)
             names += own
             scores.append(share)

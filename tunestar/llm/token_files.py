@@ -16,18 +16,16 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tunestar.llm.coder import SLICE_BYTES, Coder
 from tunestar.llm.ordering import after_parts
-from tunestar.llm.words import kept_in_worker, text_slices, words_of
+from tunestar.llm.words import kept_in_worker, text_slices
 
 #: Frequencies add up to 2 to this power.
 SCALE = 20
@@ -42,8 +40,6 @@ SCHEMA = pa.schema([
     ("part", pa.int32()), ("at", pa.int64()), ("size", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
     ("table", pa.binary()), ("blocks", pa.list_(pa.binary())),
 ])
-#: Text encoded at once.
-SLICE_BYTES = 8 << 20
 #: Documents in a batch sent back to Spark.
 ROWS = 2_000
 HALF, FULL = np.uint64(32), np.uint64(0xFFFFFFFF)
@@ -163,51 +159,6 @@ def decoded(block: bytes, table: Frequencies, first: int = 0, last: int | None =
     return ids[first - start * STEPS * lanes : last - start * STEPS * lanes]
 
 
-class Coder:
-    """The ids of texts by the ``tokenizers`` library, asked once for each word.
-
-    White space never is part of a token, so words can be encoded apart.
-    """
-
-    #: Words kept from one slice of text to the next; up to twice as many are held.
-    KEPT = 150_000
-    AT_ONCE = 20_000
-
-    def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.newer: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        known = {word: self.newer.get(word) or self.older.get(word) for word in words}
-        missing = iter([word for word, ids in known.items() if ids is None])
-        # The library's own record of a text takes far more memory than its ids, so it gets few words at a time.
-        while new := list(islice(missing, self.AT_ONCE)):
-            coded = self.library.encode(" ".join(new), add_special_tokens=False)
-            data = np.array(coded.ids, "<u4").tobytes()
-            begins = np.fromiter((begin for begin, _ in coded.offsets), np.int64, len(coded.ids))
-            cuts = np.searchsorted(begins, np.cumsum([0, *(len(word) + 1 for word in new)])) * 4
-            known.update((word, data[a:b]) for word, a, b in zip(new, cuts.tolist(), cuts[1:].tolist()))
-        if len(self.newer) > self.KEPT:
-            self.newer, self.older = {}, self.newer
-        self.newer.update((word, ids) for word, ids in islice(known.items(), self.KEPT) if len(word) < 64)
-        return list(known.values())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some texts, and where those of each text start (one position more than texts)."""
-        # Fewer different words: the library takes capitals for small letters, except in its special tokens,
-        # and a mark that follows a letter and ends a word is a token of its own.
-        if not pc.any(pc.match_substring(texts, "<|")).as_py():
-            texts = pc.ascii_lower(texts)
-        found = words_of(pc.replace_substring_regex(texts, r"([a-zß-öø-ÿ])([,.;:!?])(\s|$)", r"\1 \2\3"))
-        coded = self._words(found.distinct)
-        starts = np.cumsum([0, *map(len, coded)]) // 4
-        lists = pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(np.frombuffer(b"".join(coded), "<u4"))).take(pa.array(found.codes))
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[found.starts]
-
-
 def write(docs: DataFrame, tokenizer: Broadcast, folder: str, end_id: int) -> None:
     """Write ``docs(doc_id, text)`` to token files in ``folder``, a new one, in the order of their ids.
 

@@ -57,11 +57,11 @@ def words_of(texts: pa.Array) -> Words:
 class Memo(dict):
     """Results by word, computed when missing; of long words and of those not met lately none are kept.
 
-    Two halves of at most ``size`` entries: when the newer one is full it
+    Two halves of at most ``size`` entries, some 30 MB each: when the newer one is full it
     becomes the older one, whose words move back as they are met.
     """
 
-    def __init__(self, compute: Callable[[str], Any], size: int = 300_000, longest: int = 64):
+    def __init__(self, compute: Callable[[str], Any], size: int = 150_000, longest: int = 64):
         super().__init__()
         self.compute, self.size, self.longest, self.older = compute, size, longest, {}
 
