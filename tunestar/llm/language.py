@@ -29,10 +29,8 @@ UNKNOWN = "und"
 OTHERS = r"[^\p{L}]+"
 #: A model is fitted to runs of up to so many letters, and to so many different ones of each language.
 LETTERS, RUNS = 32, 10_000
-#: Text scored at once.
-SLICE_BYTES = 8 << 20
 #: Letters times languages that are scored at once.
-LETTERS_AT_ONCE = 2_000_000
+LETTERS_AT_ONCE = 400_000
 #: Share of the probability that unseen pieces of a language get together.
 UNSEEN = 0.01
 
@@ -200,7 +198,7 @@ def identify(model: Broadcast) -> Callable[[Column], Column]:
     @F.arrow_udf("lang string, score double")
     def language(texts: pa.Array) -> pa.Array:
         identifier, names, scores = kept_in_worker(model, Identifier), [], []
-        for part in text_slices(texts, SLICE_BYTES):
+        for part in text_slices(texts):
             own, share = identifier.identify(part)
             names += own
             scores.append(share)

@@ -18,7 +18,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.coder import SLICE_BYTES, Coder
+from tunestar.llm.coder import Coder
 from tunestar.llm.words import kept_in_worker, text_slices
 from tunestar.session import fresh_folder
 
@@ -34,7 +34,7 @@ def _tokenized(docs: DataFrame, tokenizer: Broadcast, end_id: int) -> DataFrame:
         coder, part, total = kept_in_worker(tokenizer, Coder), TaskContext.get().partitionId(), 0
         for batch in batches:
             keys, row = batch.column(0), 0
-            for texts in text_slices(batch.column(1), SLICE_BYTES):
+            for texts in text_slices(batch.column(1)):
                 flat, starts = coder.encode(texts)
                 for a in range(0, len(texts), BATCH):
                     cuts = (starts[a : a + BATCH + 1].astype(np.int64) * 4).tolist()
