@@ -1,7 +1,7 @@
 """Run one job from the command line: ``python -m tunestar <job> <data_dir> [--rows N]``.
 
 ``python -m tunestar load_folders --log URI --json-paths URI --songs URI --target URI``
-loads folders of JSON files into star tables below the target.
+loads folders of JSON files into named tables below the target.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tunestar.plans import (
     layouts,
     listening,
     models,
+    named_star,
     quality,
     recovery,
     star_jobs,
@@ -53,12 +54,13 @@ def main() -> None:
     folders = ("log", "json_paths", "songs", "target")
     for name in folders:
         parser.add_argument(f"--{name.replace('_', '-')}", help="for load_folders")
+    parser.add_argument("--database", default="star", help="for load_folders: name of the tables' database")
     args = parser.parse_args()
     if args.job == "load_folders":
         uris = [getattr(args, name) for name in folders]
         if not all(uris):
             parser.error("load_folders needs --log, --json-paths, --songs and --target")
-        star_jobs.load_folders(build_session(args.master), *uris).show(args.rows, truncate=False)
+        named_star.load_folders(build_session(args.master), *uris, args.database).show(args.rows, truncate=False)
         return
     available = jobs()
     if args.list or not args.job:

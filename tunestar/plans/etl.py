@@ -143,7 +143,7 @@ class StarJob:
             return
         self.hook("before", f"{table}:{step}")
         ok = F.col(staging.REASON).isNull()
-        quarantine = _quarantine_columns(res.annotated, record_cols)
+        quarantine = quarantine_columns(res.annotated, record_cols)
         combined = res.annotated.select(
             *[F.when(ok, F.col(c)).alias(c) for c in res.columns],
             *[F.when(~ok, q).alias(q_name) for q_name, q in quarantine],
@@ -229,7 +229,7 @@ def number_lines(lines: DataFrame, block: int = 100_000) -> DataFrame:
     return numbered.drop("_block", "_offset", "_in", "_part", "_at")
 
 
-def _quarantine_columns(annotated: DataFrame, record_cols) -> list[tuple[str, Column]]:
+def quarantine_columns(annotated: DataFrame, record_cols) -> list[tuple[str, Column]]:
     """Quarantine columns (name, expression) of a staging feed's rejected records."""
     if record_cols is None:
         # Decoded records: keep the whole record as JSON text.
