@@ -17,6 +17,7 @@ from tunestar.plans import (
     journeys,
     layouts,
     listening,
+    matching,
     models,
     named_star,
     quality,
@@ -26,7 +27,7 @@ from tunestar.plans import (
 )
 
 MODULES = (star_jobs, listening, fact_reports, quality, dimensions, layouts, recovery, estimates, graphs,
-           models, streams)
+           journeys, matching, models, streams)
 
 
 def jobs() -> dict:
