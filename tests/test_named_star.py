@@ -19,7 +19,7 @@ def stored_text(root: Path) -> str:
     """Everything in the folder's files that a reader could find, as text."""
     import pyarrow.parquet as pq
 
-    return "".join(str(pq.read_table(f).to_pylist()) for f in root.rglob("*.parquet"))
+    return "".join(str(pq.ParquetFile(f).read().to_pylist()) for f in root.rglob("*.parquet"))
 
 
 def write_feeds(root: Path) -> None:

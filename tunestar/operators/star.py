@@ -66,8 +66,8 @@ def match_plays(events: DataFrame, catalogue: DataFrame, trim_trailing_blanks: b
     return joined.drop("_k_artist", "_k_title", "_c_artist", "_c_title")
 
 
-def songplay(events: DataFrame, catalogue: DataFrame, trim_trailing_blanks: bool = False) -> DataFrame:
-    """Fact rows without ids, in declared column order."""
+def songplay(events: DataFrame, catalogue: DataFrame, trim_trailing_blanks: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows without ids, in declared column order, then the ``carried`` columns of ``events``."""
     m = match_plays(events, catalogue, trim_trailing_blanks)
     return m.select(
         F.col("ts").alias("start_time"),
@@ -78,17 +78,19 @@ def songplay(events: DataFrame, catalogue: DataFrame, trim_trailing_blanks: bool
         F.col("sessionId").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
+        *carried,
     )
 
 
-def users(events: DataFrame) -> DataFrame:
-    """One row per play with a known user; a user repeats once per play."""
+def users(events: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per play with a known user; a user repeats once per play.  ``carried`` columns of ``events`` follow."""
     return plays(events).where(F.col("userId").isNotNull()).select(
         F.col("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender",
         "level",
+        *carried,
     )
 
 
@@ -108,6 +110,6 @@ def artists(catalogue: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def time(fact: DataFrame) -> DataFrame:
-    """One row per fact row: start time and its calendar parts."""
-    return fact.select("start_time", *calendar_parts("start_time"))
+def time(fact: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per fact row: start time and its calendar parts, then the ``carried`` columns of ``fact``."""
+    return fact.select("start_time", *calendar_parts("start_time"), *carried)

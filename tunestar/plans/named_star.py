@@ -35,8 +35,13 @@ def stage(tables: NamedTables, table: str, result: StagingResult, record: tuple
     ``record`` names the carried columns with a rejected record's file, line number and text.
     """
     tables.append(table, result.accepted)
-    rejected = result.annotated.where(F.col(REASON).isNotNull())
-    tables.append(f"{table}_rejects", rejected.select(*[c.alias(name) for name, c in quarantine_columns(result.annotated, record)]))
+    tables.append(f"{table}_rejects", rejected(result, record))
+
+
+def rejected(result: StagingResult, record: tuple | None = None) -> DataFrame:
+    """A feed's rejected records as rows of its quarantine."""
+    columns = [c.alias(name) for name, c in quarantine_columns(result.annotated, record)]
+    return result.annotated.where(F.col(REASON).isNotNull()).select(*columns)
 
 
 def build(tables: NamedTables) -> None:
@@ -68,8 +73,8 @@ def load_folders(spark: SparkSession, log: str, json_paths: str, songs: str, tar
     result = json_text.stage_log_lines(lines.where(~json_text.is_blank(F.col("line"))), paths)
     tables.append("staging_events", result.accepted)
     # Only rejected lines are numbered, from the place of each part of a file: no other line is moved.
-    rejected = result.annotated.where(F.col(REASON).isNotNull())
-    quarantined = rejected.select("_raw__file", "_raw__row", *[c.alias(name) for name, c in quarantine_columns(result.annotated, ("source_file", None, "line"))])
+    failed = result.annotated.where(F.col(REASON).isNotNull())
+    quarantined = failed.select("_raw__file", "_raw__row", *[c.alias(name) for name, c in quarantine_columns(result.annotated, ("source_file", None, "line"))])
     tables.append("staging_events_rejects", json_folders.with_line_number(quarantined, lines))
     stage(tables, "staging_songs", json_text.stage_song_files(json_folders.song_files(spark, songs)), ("path", None, "body"))
     build(tables)

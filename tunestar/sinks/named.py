@@ -31,9 +31,12 @@ class NamedTables:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
 
-    def create(self, table: str, schema: T.StructType) -> None:
-        """Create an empty table; fails, and changes nothing, if it exists."""
-        self.spark.catalog.createTable(self._name(table), source="parquet", schema=schema)
+    def create(self, table: str, schema: T.StructType, partition: str | None = None) -> None:
+        """Create an empty table, stored by the values of column ``partition`` if given; fails, and changes nothing, if it exists."""
+        if partition:
+            self.spark.createDataFrame([], schema).write.format("parquet").partitionBy(partition).saveAsTable(self._name(table))
+        else:
+            self.spark.catalog.createTable(self._name(table), source="parquet", schema=schema)
 
     def drop(self, table: str) -> None:
         """Remove a table with its files; a missing one is no error."""
@@ -47,6 +50,13 @@ class NamedTables:
         columns = [F.col(f.name).cast(f.dataType) for f in self.read(table).schema.fields]
         rows.select(*columns).write.insertInto(self._name(table))
 
+    def drop_partitions(self, table: str, column: str, values: list[str]) -> None:
+        """Remove all rows, with their files, whose partition ``column`` has one of ``values``; missing ones are no error."""
+        quoted = [value.replace("\\", "\\\\").replace("'", "\\'") for value in values]
+        if quoted:
+            parts = ", ".join(f"PARTITION (`{column}` = '{value}')" for value in quoted)
+            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {parts}")
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows``, which may be read from the table, as its only content; the old files are deleted.
 
