@@ -194,3 +194,21 @@ def test_split_median_path_matches_numpy(spark, monkeypatch):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.median for r in quantiles.exact_median(df, ["g"], "v").collect()}
     assert got == {g: float(np.median([v for k, v in rows if k == g])) for g in ("big", "tiny")}
+
+
+def test_best_products_match_brute_force(spark):
+    import numpy as np
+
+    from tunestar.operators import factors
+
+    draw = np.random.default_rng(3)
+    own, items = draw.normal(size=(40, 4)).astype("f4"), (draw.normal(size=(300, 4)) * draw.uniform(0, 3, (300, 1))).astype("f4")
+    without = [draw.choice(300, size=n, replace=False).tolist() for n in [*range(1, 39), 295, 300]]
+    users = spark.createDataFrame([(i, f.tolist(), w) for i, (f, w) in enumerate(zip(own, without))], "id int, features array<float>, without array<int>")
+    songs = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(items)], "id int, features array<float>")
+    got = {(r.id, r.rank): r.item for r in factors.best_products(users, songs, 10, block=50).collect()}
+    want = {}
+    for i, scores in enumerate(own @ items.T):
+        left = [j for j in np.argsort(-scores).tolist() if j not in without[i]]
+        want |= {(i, rank): j for rank, j in enumerate(left[:10], 1)}
+    assert got == want
