@@ -212,3 +212,19 @@ def test_best_products_match_brute_force(spark):
         left = [j for j in np.argsort(-scores).tolist() if j not in without[i]]
         want |= {(i, rank): j for rank, j in enumerate(left[:10], 1)}
     assert got == want
+
+
+def test_similarity_counted_in_parts(spark):
+    import random
+
+    from tunestar.operators.similarity import top_jaccard
+
+    draw = random.Random(2)
+    sets = {f"s{i}": {draw.randrange(60) for _ in range(draw.randint(1, 50))} for i in range(40)}
+    membership = spark.createDataFrame([(m, s) for s, members in sets.items() for m in members], "member int, item string")
+    want = set()
+    for s, own in sets.items():
+        scored = [(-len(own & other) / len(own | other), t) for t, other in sets.items() if t != s and len(own & other) >= 3]
+        want |= {(s, t, rank) for rank, (_, t) in enumerate(sorted(scored)[:5], 1)}
+    for load in (300, 10**6):  # popular items in several parts, and everything in one group
+        assert {(r.item, r.other, r["rank"]) for r in top_jaccard(membership, "member", "item", 3, 5, load=load).collect()} == want
