@@ -196,6 +196,23 @@ def test_split_median_path_matches_numpy(spark, monkeypatch):
     assert got == {g: float(np.median([v for k, v in rows if k == g])) for g in ("big", "tiny")}
 
 
+def test_late_records_join_their_session(spark, tmp_path):
+    from tunestar.sinks.warehouse import Warehouse
+    from tunestar.streaming import jobs
+
+    wh = Warehouse(spark, str(tmp_path))
+    sink, minute, day = jobs.sessions_sink(wh), 60_000, 86_400_000
+    batches = [
+        [("1", 0, "NextSong"), ("1", 30 * minute, "Home"), ("2", 0, "Home")], [("1", 40 * day, "Home")],
+        [("2", 40 * day, "Home"), (" ", 0, "Home")], [("1", 60 * minute, "NextSong"), ("2", 30 * minute + 1, "Home")],
+    ]
+    for number, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "userId string, ts long, page string"), number)
+    assert wh.read("sessions_final", jobs.SESSIONS).count() > 0
+    found = sorted((r.userId, (r.session_end - r.session_start).total_seconds(), r.records, r.plays) for r in jobs.all_sessions(wh).collect())
+    assert found == [("1", 0, 1, 0), ("1", 3600, 3, 2), ("2", 0, 1, 0), ("2", 0, 1, 0), ("2", 0, 1, 0)]
+
+
 def test_best_products_match_brute_force(spark):
     import numpy as np
 
