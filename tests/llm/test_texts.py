@@ -162,3 +162,11 @@ def test_no_markup_stops_the_parser():
     for _ in range(20_000):
         page_text.Page("".join(draw.choice(["<", ">", "<!", "[", "]", "]]>", "--", "!", "p", "/", "&", "#x", ";", " ", "CDATA", "if", "?", "a='", "\x00"])
                                for _ in range(12)))
+
+
+def test_long_lists_align_like_short_ones():
+    items = [[f"t{i}", [i, i]] for i in range(250)]
+    others = [["x", [i, i]] for i in range(300)]
+    matched, pairs = page_text.align(["", items], ["", [*others, *items]])
+    assert matched == 1 + 3 * len(items)
+    assert sorted(pairs) == [(2 * i + k, i) for i in range(len(items)) for k in (0, 1)]

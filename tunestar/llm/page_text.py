@@ -15,12 +15,14 @@ count only if the page has no other text.
 from __future__ import annotations
 
 import json
+import math
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +66,6 @@ FLOWING = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li
 #: A text is part of the template if its host or layout has so many different pages, and this
 #: share of them the text at its place: all of them, if there are fewer than ten.
 PAGES, SAME = 3, 0.9
-#: Lists of children are aligned in halves while they have more pairs than this.
-PAIRS = 40_000
 
 
 class Page(HTMLParser):
@@ -234,35 +234,58 @@ def align(a: list | int, b: list | int, first: int = 0) -> tuple[int, list[tuple
     return matched + n, pairs + found
 
 
+def form(shape: list | int) -> str:
+    """A shape's tags without its texts.  How many elements of two shapes match depends on their forms alone."""
+    return "." if isinstance(shape, int) else f"<{shape[0]}{''.join(map(form, shape[1]))}>"
+
+
 def _align_lists(left: list[tuple[list | int, int]], right: list) -> tuple[int, list[tuple[int, int]]]:
     """Pair children in order so that the most elements match; ``left`` has each child's first number.
 
-    Very long lists are cut in the middle, so that time grows with their length and not its square.
+    Children of equal form are compared once.  Of the table of best counts only every so
+    many rows are kept, and those between them are made again on the way back.
     """
     if not left or not right:
         return 0, []
-    if len(left) * len(right) > PAIRS and min(len(left), len(right)) > 1:
-        i, j = len(left) // 2, len(right) // 2
-        (n, pairs), (m, more) = _align_lists(left[:i], right[:j]), _align_lists(left[i:], right[j:])
-        return n + m, pairs + more
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, (x, number) in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            n, found = align(x, y, number)
-            best[i][j] = max(
-                (best[i - 1][j - 1][0] + n, found), (best[i - 1][j][0], None), (best[i][j - 1][0], None), key=lambda c: c[0]
-            )
+    forms: dict[str, int] = {}
+    rows = [forms.setdefault(form(x), len(forms)) for x, _ in left]
+    columns = np.array([forms.setdefault(form(y), len(forms)) for y in right])
+    examples = {code: y for code, y in zip(columns.tolist(), right)}
+    gains: dict[int, np.ndarray] = {}
+    for code, (x, _) in zip(rows, left):
+        if code not in gains:
+            of_form = np.zeros(len(forms), np.int64)
+            for other, y in examples.items():
+                of_form[other] = align(x, y)[0]
+            gains[code] = of_form
+
+    def after(best: np.ndarray, row: int) -> np.ndarray:
+        """The best counts with one more child of ``left``, by the number of children of ``right``."""
+        paired = np.maximum(best[1:], best[:-1] + gains[rows[row]][columns])
+        return np.maximum.accumulate(np.concatenate([[0], paired]))
+
+    step = math.isqrt(len(left)) + 1
+    best, kept = np.zeros(len(right) + 1, np.int64), []
+    for i in range(len(left)):
+        if i % step == 0:
+            kept.append(best)
+        best = after(best, i)
     pairs, i, j = [], len(left), len(right)
     while i and j:
-        n, found = best[i][j]
-        if found is not None:
-            pairs += found
-            i, j = i - 1, j - 1
-        elif best[i - 1][j][0] == n:
-            i -= 1
-        else:
-            j -= 1
-    return best[-1][-1][0], pairs
+        first = (i - 1) // step * step
+        table = [kept[first // step]]
+        for row in range(first, i):
+            table.append(after(table[-1], row))
+        while i > first and j:
+            now, above = table[i - first], table[i - first - 1]
+            if above[j - 1] + gains[rows[i - 1]][columns[j - 1]] == now[j]:
+                i, j = i - 1, j - 1
+                pairs += align(left[i][0], right[j], left[i][1])[1]
+            elif above[j] == now[j]:
+                i -= 1
+            else:
+                j -= 1
+    return int(best[-1]), pairs
 
 
 def texts_of(shape: list | int) -> list[int]:
