@@ -95,3 +95,20 @@ def test_stream_users_equal_batch_dimension(spark, odd_dir):
     got = streams.stream_users_upsert(spark, odd_dir)
     want = dims.users_current(spark.read.parquet(f"{odd_dir}/listen_log.parquet"))
     assert _rows(got) == _rows(want)
+
+
+def test_split_load_needs_no_sort(spark, tmp_path):
+    from tunestar.sinks.warehouse import Warehouse
+
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "0")
+    try:
+        rows = spark.range(100).selectExpr("id", "if(id % 7 = 0, 'bad', 'good') as part")
+        counts = Warehouse(spark, str(tmp_path)).append_split(rows, "part", {"good": ("kept", ["id"]), "bad": ("left", ["id"])}, "one")
+        assert counts == {"good": 85, "bad": 15} and spark.conf.get(setting) == "0"
+    finally:
+        spark.conf.set(setting, before)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    assert "Sort" not in next(p for p in reversed(plans) if str(tmp_path) in p and "InsertIntoHadoopFsRelationCommand" in p)
