@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tunestar.llm import bpe, packing
-from tunestar.llm.words import Memo, text_slices
+from tunestar.llm.words import Memo, kept_in_worker, text_slices
 
 
 def ids_of(data: bytes) -> list[int]:
@@ -78,3 +79,16 @@ def test_memo_forgets_but_stays_right():
     for word in ["a", "b", "c", "d", "a", "longer", "e", "f", "g", "a"] * 3:
         assert memo[word] == word.upper()
         assert len(memo) <= 3 and "longer" not in memo
+
+
+def test_each_build_is_kept_apart():
+    def one(definition: str) -> list[str]:
+        return [definition]
+
+    def other(definition: str) -> set[str]:
+        return {definition}
+
+    shared = SimpleNamespace(value={"definition": "a"})
+    first = kept_in_worker(shared, one)
+    assert kept_in_worker(shared, other) == {"a"}
+    assert kept_in_worker(shared, one) is first == ["a"]

@@ -83,10 +83,14 @@ def kept_in_worker(parts: Broadcast, build: Callable[..., Any]) -> Any:
     The broadcast holds a dict of plain values.  Workers keep broadcasts from
     task to task, so what is built from one, memo tables included, stays too.
     What was built from an earlier broadcast refers to itself: it is collected
-    first, or both would take up memory.
+    first, or both would take up memory.  Each ``build`` of a broadcast has its own result.
     """
     held = parts.value
-    if "built" not in held:
-        gc.collect()
-        held["built"] = build(**held)
-    return held["built"]
+    built = held.pop("built", {})
+    try:
+        if build.__qualname__ not in built:
+            gc.collect()
+            built[build.__qualname__] = build(**held)
+        return built[build.__qualname__]
+    finally:
+        held["built"] = built
