@@ -196,6 +196,18 @@ def test_split_median_path_matches_numpy(spark, monkeypatch):
     assert got == {g: float(np.median([v for k, v in rows if k == g])) for g in ("big", "tiny")}
 
 
+def test_large_groups_are_cut_close_to_their_median(spark, monkeypatch):
+    from tunestar.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 1000)
+    df = spark.range(20_001).selectExpr("id % 2 as g", "cast(id * 7919 % 20001 as double) as v")
+    out = quantiles.exact_median(df, ["g"], "v")
+    values = [i * 7919 % 20001 for i in range(20_001)]
+    assert {r.g: r.median for r in out.collect()} == {g: float(np.median(values[g::2])) for g in (0, 1)}
+    # A value is compared with a few cut points only, however large its group.
+    assert quantiles.CUTS <= 10
+
+
 def test_late_records_join_their_session(spark, tmp_path):
     from tunestar.sinks.warehouse import Warehouse
     from tunestar.streaming import jobs
