@@ -43,10 +43,18 @@ def match_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _copies_together(log: DataFrame) -> DataFrame:
+    """Deal out records so that equal ones meet in one task.
+
+    Most records are unique: looking for copies before that would hold a whole input split in memory.
+    """
+    return log.repartition(*log.columns)
+
+
 def duplicate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: records delivered more than once and the extra rows."""
     lg = tables.listen_log(spark, data_dir)
-    copies = lg.groupBy(*lg.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    copies = _copies_together(lg).groupBy(*lg.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return copies.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("distinct_records"),
         F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"),
@@ -56,7 +64,7 @@ def duplicate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_listen_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean copy of the log with exact repeats removed, written as a table."""
     lg = tables.listen_log(spark, data_dir)
-    clean = lg.distinct()
+    clean = _copies_together(lg).distinct()
     wh = Warehouse(spark, fresh_folder(spark, "dedup-log"))
     wh.append(clean, "listen_log_clean", "dedup")
     return wh.read("listen_log_clean", lg.schema)
