@@ -47,9 +47,10 @@ def rejected(result: StagingResult, record: tuple | None = None) -> DataFrame:
 def build(tables: NamedTables) -> None:
     """Add the star that the staged tables make to the five star tables."""
     events, catalogue = tables.read("staging_events"), tables.read("staging_songs")
-    fact = identity.dense_id(star.songplay(events, catalogue), "songplay_id", start=tables.read("songplay").count())
+    cuts = identity.cut_points(star.plays(events), "ts")
+    fact = identity.ordered_id(star.songplay(events, catalogue), "songplay_id", "start_time", cuts, tables.read("songplay").count())
     fact = constraints.guard_not_null(fact, "songplay", schemas.required(schemas.SONGPLAY))
-    tables.append("songplay", fact.repartitionByRange("start_time").sortWithinPartitions("start_time"))
+    tables.append("songplay", fact)
     tables.append("users", star.users(events).sortWithinPartitions("level"))
     tables.append("songs", constraints.guard_not_null(star.songs(catalogue), "songs", ["artist_id"]))
     tables.append("artists", star.artists(catalogue))
