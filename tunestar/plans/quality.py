@@ -61,10 +61,17 @@ def duplicate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Records that one task compares; it holds them in memory.
+TASK_ROWS = 200_000
+
+
 def dedup_listen_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A clean copy of the log with exact repeats removed, written as a table."""
+    """A clean copy of the log with exact repeats removed, written as a table.
+
+    The number of tasks grows with the log, so that the memory of each doesn't.
+    """
     lg = tables.listen_log(spark, data_dir)
-    clean = _copies_together(lg).distinct()
+    clean = lg.repartition(lg.count() // TASK_ROWS + 1, *lg.columns).distinct()
     wh = Warehouse(spark, fresh_folder(spark, "dedup-log"))
     wh.append(clean, "listen_log_clean", "dedup")
     return wh.read("listen_log_clean", lg.schema)
