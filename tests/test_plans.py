@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from tunestar.operators import identity
 from tunestar.plans import layouts, star_jobs
 from tunestar.plans.inputs import fact_rows
+from tunestar.sinks.warehouse import Warehouse
 
 
 def _plan(df) -> str:
@@ -73,3 +76,36 @@ def test_month_folders_prune_and_replace(spark, small_dir, tmp_path):
     assert {k: v for k, v in after.items() if k != (year, month)} == {
         k: v for k, v in months.items() if k != (year, month)
     }
+
+
+def _moves_of(df, *columns: str) -> int:
+    """Shuffles in the plan of ``df`` whose rows hold one of ``columns``."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moved = [part for part in text.split("\n\n") if ") Exchange" in part.strip().split("\n")[0]]
+    return sum(any(f"{c}#" in part.split("Arguments:")[0] for c in columns) for part in moved)
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Tables written, by name, while no table is small enough to broadcast and ranges are short."""
+    found, append = {}, Warehouse.append
+
+    def noted(self, df, table, *args, **layout):
+        found[table] = df
+        return append(self, df, table, *args, **layout)
+
+    monkeypatch.setattr(Warehouse, "append", noted)
+    monkeypatch.setattr(identity, "RANGE_ROWS", 3000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield found
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_plays_move_once_beside_a_large_catalogue(spark, small_dir, written):
+    fact = star_jobs.build_songplay_fact(spark, small_dir)
+    assert _moves_of(written["songplay"], "userAgent", "user_agent") == 1
+    ids = [r.songplay_id for r in fact.orderBy("start_time", "songplay_id").collect()]
+    assert ids == list(range(len(ids)))
+    want, got = fact_rows(spark, small_dir), fact.drop("songplay_id")
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0

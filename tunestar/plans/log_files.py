@@ -57,8 +57,7 @@ def load_files(tables: NamedTables, log: StagingResult, files: list[str] | None
     events, carried = tables.read("staging_events"), (FILE,)
     if files is not None:
         events = events.where(F.col(FILE).isin(files))
-    plays = star.songplay(events, tables.read("staging_songs"), carried=carried)
-    fact = identity.ordered_id(plays, "songplay_id", "start_time", identity.cut_points(star.plays(events), "ts"), first_id)
+    fact = star.numbered_songplay(events, tables.read("staging_songs"), first_id, carried=carried)
     _add(tables, "songplay", constraints.guard_not_null(fact, "songplay", schemas.required(schemas.SONGPLAY)))
     _add(tables, "users", star.users(events, carried))
     _add(tables, "time", star.time(tables.read("songplay").where(F.col("songplay_id") >= first_id), carried))

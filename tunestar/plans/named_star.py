@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar import schemas
-from tunestar.operators import constraints, identity, star
+from tunestar.operators import constraints, star
 from tunestar.operators.staging import REASON, StagingResult
 from tunestar.plans.etl import QUARANTINE_EVENTS, quarantine_columns
 from tunestar.sinks.named import NamedTables
@@ -47,8 +47,7 @@ def rejected(result: StagingResult, record: tuple | None = None) -> DataFrame:
 def build(tables: NamedTables) -> None:
     """Add the star that the staged tables make to the five star tables."""
     events, catalogue = tables.read("staging_events"), tables.read("staging_songs")
-    cuts = identity.cut_points(star.plays(events), "ts")
-    fact = identity.ordered_id(star.songplay(events, catalogue), "songplay_id", "start_time", cuts, tables.read("songplay").count())
+    fact = star.numbered_songplay(events, catalogue, tables.read("songplay").count())
     fact = constraints.guard_not_null(fact, "songplay", schemas.required(schemas.SONGPLAY))
     tables.append("songplay", fact)
     tables.append("users", star.users(events).sortWithinPartitions("level"))
