@@ -109,3 +109,12 @@ def test_plays_move_once_beside_a_large_catalogue(spark, small_dir, written):
     assert ids == list(range(len(ids)))
     want, got = fact_rows(spark, small_dir), fact.drop("songplay_id")
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_fact_rows_move_once_to_be_enriched(spark, small_dir, written):
+    wide = star_jobs.songplay_enriched(spark, small_dir)
+    assert _moves_of(written["songplay_enriched"], "songplay_id") == 1
+    ids = [r.songplay_id for r in wide.select("songplay_id").orderBy("songplay_id").collect()]
+    assert ids == list(range(written["songplay"].count()))
+    files = wide.groupBy(F.col("_metadata.file_name").alias("f")).agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).orderBy("f").collect()
+    assert len(files) > 1 and all(a.hi <= b.lo for a, b in zip(files, files[1:]))
